@@ -1,0 +1,24 @@
+-- Market table after an in-order incremental load: a usable row of fetch k is
+-- stored when no earlier fetch of its series held a usable date at or after it.
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY line_no DESC) AS rn
+    FROM series_catalog) WHERE rn = 1),
+cat AS (
+  SELECT * FROM latest WHERE lower(trim(active)) = 'true' AND feed = 'market'),
+parsed AS (
+  SELECT q.series_id, q.fetched_at,
+         CASE WHEN regexp_full_match(q.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(q.date, '%Y-%m-%d') AS DATE) END AS d,
+         CASE WHEN regexp_full_match(q.value, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+              THEN TRY_CAST(trim(q.value, E' \t\n\r\x0B\f') AS DOUBLE) END AS v
+  FROM quote_fetches q JOIN cat USING (series_id)),
+usable AS (
+  SELECT series_id, fetched_at, d, max(v) AS v FROM parsed
+  WHERE d IS NOT NULL AND v IS NOT NULL AND isfinite(v) GROUP BY ALL)
+SELECT u.series_id, u.d AS date, u.v AS value, c.indicator, c.asset_class, c.maturity,
+       'FRED' AS source, TIMESTAMP '2026-12-31 00:00:00' AS _loaded_at
+FROM usable u JOIN cat c USING (series_id)
+WHERE NOT EXISTS (
+  SELECT 1 FROM usable e
+  WHERE e.series_id = u.series_id AND e.fetched_at < u.fetched_at AND e.d >= u.d)
