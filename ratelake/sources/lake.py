@@ -136,6 +136,14 @@ class LakeTable:
         """Write new content to a new attempt and switch readers to it atomically."""
         self._write(df, "replace", None, sort_within)
 
+    def replace_batch(self, df: DataFrame, batch_id: str,
+                      sort_within: Sequence[str] = ()) -> bool:
+        """``replace`` under a batch id; a batch already committed is skipped."""
+        if batch_id in self.committed_batches():
+            return False
+        self._write(df, "replace", batch_id, sort_within)
+        return True
+
     def create(self, mode: str = "ignore") -> bool:
         """Create the table empty. ``ignore`` leaves an existing table; ``overwrite`` empties it."""
         if mode not in ("ignore", "overwrite"):
