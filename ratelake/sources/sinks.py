@@ -38,8 +38,11 @@ def write_single_csv(spark: SparkSession, df: DataFrame, order: Sequence[str],
     """Write ``df`` as one CSV file with a header, rows in ``order``; read it back.
 
     One file means one writing task; the rows are brought to it by a single
-    shuffle and sorted there (the sort spills to disk if needed).
+    shuffle and sorted there (the sort spills to disk if needed). Fields with
+    commas, quotes or line breaks are quoted, quotes doubled as in RFC 4180.
     """
+    options = {"header": True, "quote": '"', "escape": '"'}
     (df.repartition(1).sortWithinPartitions(*order)
-     .write.mode("errorifexists").option("header", True).csv(path))
-    return spark.read.schema(df.schema).option("header", True).csv(path)
+     .write.mode("errorifexists").options(**options).csv(path))
+    return (spark.read.schema(df.schema).options(**options).option("multiLine", True)
+            .csv(path))
