@@ -30,16 +30,15 @@ def coerce_numeric(c: Column | str) -> Column:
     NaN, infinity, '.', empty text and other feed markers never parse, and a
     number too large for a double is NULL rather than infinity.
     """
-    c = _col(c)
-    parsed = F.when(c.rlike(NUMBER_PATTERN),
-                    F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double"))
+    parsed = F.regexp_extract(_col(c), NUMBER_PATTERN, 1).try_cast("double")
     return F.when(F.abs(parsed) < F.lit(float("inf")), parsed)
 
 
 def coerce_date(c: Column | str) -> Column:
-    """Text to date when it is exactly YYYY-MM-DD and a real day, else NULL."""
+    """Text to date when it is exactly YYYY-MM-DD and a real day (years 0001 to
+    9999), else NULL. The pattern fixes the layout; the cast checks the day."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN) & ~c.startswith("0000"), c.try_cast("date"))
 
 
 def is_active(c: Column | str) -> Column:

@@ -47,12 +47,13 @@ def test_parsing_rules(spark):
     for bad in [".", "NaN", None, "", "-", "#N/A", "nd", "1e400", "1,5", "4 .2", "Infinity"]:
         assert got[bad] is None
     dates = ["2024-02-29", "2026-02-30", "0000-00-00", "31/12/2025", "", "N/A", " 2024-01-01",
-             "2024-1-01", "0001-01-01", "9999-12-31"]
+             "2024-1-01", "0001-01-01", "9999-12-31", "0000-01-01", "2023-02-29", "2024-04-31"]
     dd = spark.createDataFrame([(t,) for t in dates], "d string")
     got = dict(dd.select("d", coerce_date("d").alias("p")).collect())
     assert got["2024-02-29"] == D(2024, 2, 29)
     assert got["0001-01-01"] == D(1, 1, 1) and got["9999-12-31"] == D(9999, 12, 31)
-    for bad in ["2026-02-30", "0000-00-00", "31/12/2025", "", "N/A", " 2024-01-01", "2024-1-01"]:
+    for bad in ["2026-02-30", "0000-00-00", "31/12/2025", "", "N/A", " 2024-01-01", "2024-1-01",
+                "0000-01-01", "2023-02-29", "2024-04-31"]:
         assert got[bad] is None
 
 
