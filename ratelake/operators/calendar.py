@@ -37,10 +37,15 @@ def calendar_attributes(spine: DataFrame) -> DataFrame:
 
 
 def business_day_neighbors(calendar: DataFrame) -> DataFrame:
-    """Nearest business day strictly before and strictly after each date."""
+    """Nearest business day strictly before and strictly after each date.
+
+    Both are running frames (all earlier rows in ascending or descending date
+    order), which Spark aggregates incrementally; a frame reaching to the end
+    would be re-aggregated for every row.
+    """
     bd = F.when(F.col("is_business_day"), F.col("date"))
     before = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.orderBy("date").rowsBetween(1, Window.unboundedFollowing)
+    after = Window.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     return calendar.withColumns({"prior_business_day": F.max(bd).over(before),
                                  "next_business_day": F.min(bd).over(after)})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -67,14 +68,19 @@ def initialize(spark: SparkSession, specs: DataFrame, domains: DataFrame, lake:
     driver to drive one create per table. Reference tables are replaced, never
     appended twice.
     """
-    rows = metadata.distinct_specs(specs).collect()
-    report = []
-    for r in sorted(rows, key=lambda r: (r["schema_name"], r["table_name"])):
+    rows = sorted(metadata.distinct_specs(specs).collect(),
+                  key=lambda r: (r["schema_name"], r["table_name"]))
+
+    def create(r):
         partitions = list(r["partition_columns"] or [])
         table = LakeTable(spark, f"{lake}/{r['schema_name']}/{r['table_name']}",
                           spec_schema(r["columns"]), partitions)
-        created = table.create(mode)
-        report.append((r["schema_name"], r["table_name"], len(r["columns"]), partitions, created))
+        return (r["schema_name"], r["table_name"], len(r["columns"]), partitions,
+                table.create(mode))
+
+    # Each create is a few small, independent jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        report = list(pool.map(create, rows))
     meta = f"{lake}/meta"
     LakeTable(spark, f"{meta}/table_metadata", schemas.TABLE_METADATA).replace(
         metadata.table_metadata(specs, created_at))
