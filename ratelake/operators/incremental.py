@@ -88,10 +88,23 @@ def apply_fetches_in_order(rows: DataFrame, mark_keys: list[str],
             .drop("_mark"))
 
 
+def by_fetch(rows: DataFrame) -> DataFrame:
+    """Hash-partition parsed rows by fetch.
+
+    Both the per-(fetch, date) rows and the per-fetch marks are built from
+    this one exchange, so Spark scans and parses the fetch log once (the
+    exchange is reused) and the later join on the fetch key needs no shuffle
+    on the rows' side. A fetch holds at most one series' history, so no
+    partition is larger than that.
+    """
+    return rows.repartition("series_id", "fetched_at")
+
+
 def market_fetch_rows(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Usable market rows, one per (series_id, fetched_at, date), the larger value kept."""
     rows = typed_quotes(quotes, catalog, "market")
-    usable = rows.where(F.col("date").isNotNull() & F.col("number").isNotNull())
+    usable = by_fetch(rows.where(F.col("date").isNotNull() & F.col("number").isNotNull())
+                      .select("series_id", "fetched_at", "date", "number"))
     return (usable.groupBy("series_id", "fetched_at", "date")
             .agg(F.max("number").alias("value")))
 
@@ -103,7 +116,8 @@ def curve_fetch_rows(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
     for that date.
     """
     rows = typed_quotes(quotes, catalog, "curve")
-    usable = rows.where(F.col("date").isNotNull())
+    usable = by_fetch(rows.where(F.col("date").isNotNull())
+                      .select("series_id", "tenor", "curve_type", "fetched_at", "date", "number"))
     return (usable.groupBy("series_id", "tenor", "curve_type", "fetched_at", "date")
             .agg((F.max("number") / 100.0).alias("yield")))
 
