@@ -133,14 +133,15 @@ def _market_output(appended: DataFrame, catalog: DataFrame,
 
 
 def ingest_market(quotes: DataFrame, catalog: DataFrame, load_time: dt.datetime | None = None,
-                  stored: DataFrame | None = None) -> DataFrame:
+                  stored: DataFrame | None = None,
+                  stored_marks: DataFrame | None = None) -> DataFrame:
     """Market rows that an incremental load appends, one per (series_id, date).
 
-    With ``stored``, the marks start from that table's latest dates.
+    The marks start from ``stored_marks`` (series_id, ``_stored``) when given,
+    else from the latest dates of the ``stored`` table.
     """
     rows = market_fetch_rows(quotes, catalog)
-    stored_marks = None
-    if stored is not None:
+    if stored_marks is None and stored is not None:
         stored_marks = stored.groupBy("series_id").agg(F.max("date").alias("_stored"))
     appended = apply_fetches_in_order(rows, ["series_id"], stored_marks)
     return _market_output(appended.select("series_id", "date", "value"), catalog, load_time)
@@ -159,11 +160,11 @@ def _curve_output(appended: DataFrame, catalog: DataFrame,
 
 
 def ingest_curve(quotes: DataFrame, catalog: DataFrame, load_time: dt.datetime | None = None,
-                 stored: DataFrame | None = None) -> DataFrame:
+                 stored: DataFrame | None = None,
+                 stored_marks: DataFrame | None = None) -> DataFrame:
     """Curve rows an incremental load appends; marks are per (tenor, curve_type)."""
     rows = curve_fetch_rows(quotes, catalog)
-    stored_marks = None
-    if stored is not None:
+    if stored_marks is None and stored is not None:
         stored_marks = stored.groupBy("tenor", "curve_type").agg(F.max("date").alias("_stored"))
     appended = apply_fetches_in_order(rows, ["tenor", "curve_type"], stored_marks)
     return _curve_output(appended.select("series_id", "date", "yield"), catalog, load_time)

@@ -22,6 +22,12 @@ LOAD_TIME = dt.datetime(2026, 12, 31, 0, 0, 0)
 # Cut-off between the "stored" and the "new" side in incremental examples.
 CUTOFF = dt.datetime(2026, 8, 14, 0, 0, 0)
 
+# Tables whose writes also keep per-key latest dates, for incremental loads.
+MARK_KEYS = {
+    "us_market_data": (["series_id"], "date"),
+    "us_treasury_yields": (["tenor", "curve_type"], "date"),
+}
+
 LAKE_TABLES = {
     "us_market_data": (schemas.MARKET_DATA, ["asset_class"]),
     "us_treasury_yields": (schemas.TREASURY_YIELDS, ["curve_type"]),
@@ -42,7 +48,9 @@ def lake_dir(spark: SparkSession, lake: str | None) -> str:
 
 def lake_table(spark: SparkSession, lake: str, name: str, schema_name: str = "raw") -> LakeTable:
     schema, partition_by = LAKE_TABLES[name]
-    return LakeTable(spark, f"{lake}/{schema_name}/{name}", schema, partition_by)
+    marks_by, mark_col = MARK_KEYS.get(name, ([], None))
+    return LakeTable(spark, f"{lake}/{schema_name}/{name}", schema, partition_by, marks_by,
+                     mark_col)
 
 
 def inputs(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

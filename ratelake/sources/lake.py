@@ -34,11 +34,14 @@ class LakeTable:
     """A declared table stored as partitioned snappy Parquet with a commit log."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: Sequence[str] = ()):
+                 partition_by: Sequence[str] = (), marks_by: Sequence[str] = (),
+                 mark_col: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.marks_by = list(marks_by)
+        self.mark_col = mark_col
         names = set(schema.fieldNames())
         missing = [c for c in self.partition_by if c not in names]
         if missing:
@@ -52,6 +55,10 @@ class LakeTable:
     def log_path(self) -> str:
         return f"{self.path}/_log"
 
+    @property
+    def marks_path(self) -> str:
+        return f"{self.path}/_marks"
+
     def log(self) -> list[T.Row]:
         """Committed entries in commit order."""
         try:
@@ -85,15 +92,37 @@ class LakeTable:
         attempts = self.visible_attempts()
         if not attempts:
             return self.spark.createDataFrame([], self.schema)
-        read_schema = T.StructType(
-            [f for f in self.schema.fields if f.name not in self.partition_by]
-            + [T.StructField("attempt", T.StringType())]
-            + [self.schema[c] for c in self.partition_by])
         paths = [f"{self.data_path}/attempt={a}" for a in attempts]
-        df = (self.spark.read.schema(read_schema).option("basePath", self.data_path)
+        df = (self.spark.read.schema(self._read_schema()).option("basePath", self.data_path)
               .parquet(*paths))
         return df.select(*self.schema.fieldNames())
 
+    def _read_schema(self) -> T.StructType:
+        return T.StructType(
+            [f for f in self.schema.fields if f.name not in self.partition_by]
+            + [T.StructField("attempt", T.StringType())]
+            + [self.schema[c] for c in self.partition_by])
+
+    def stored_marks(self) -> DataFrame | None:
+        """Latest ``mark_col`` per ``marks_by`` key over the committed content.
+
+        Read from the small per-commit summaries, not from the rows, so the
+        cost follows the number of commits and keys, never the table size.
+        None when the table has no commits.
+        """
+        attempts = self.visible_attempts()
+        if not attempts:
+            return None
+        schema = T.StructType([self.schema[c] for c in self.marks_by]
+                              + [T.StructField("_stored", self.schema[self.mark_col].dataType)])
+        try:
+            marks = self.spark.read.schema(schema).parquet(
+                *[f"{self.marks_path}/attempt={a}" for a in attempts])
+            marks.schema  # resolves the paths: a commit made without summaries fails here
+        except AnalysisException:
+            marks = self.read().select(*self.marks_by, F.col(self.mark_col).alias("_stored"))
+        return marks.groupBy(*self.marks_by).agg(F.max("_stored").alias("_stored"))
+
     def conform(self, df: DataFrame) -> DataFrame:
         """Match columns by name; absent columns become NULL, undeclared ones are an error."""
         declared = self.schema.fieldNames()
@@ -116,6 +145,14 @@ class LakeTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.data_path}/attempt={attempt}")
+        if self.marks_by:
+            # Per-key latest value of the rows just written, read back from the
+            # new files: work proportional to the batch, committed with it.
+            written = self.spark.read.schema(self._read_schema()).parquet(
+                f"{self.data_path}/attempt={attempt}")
+            (written.groupBy(*self.marks_by).agg(F.max(self.mark_col).alias("_stored"))
+             .coalesce(1).write.mode("errorifexists")
+             .parquet(f"{self.marks_path}/attempt={attempt}"))
         entry = [(batch_id, attempt, kind, time.time_ns())]
         (self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self.log_path))

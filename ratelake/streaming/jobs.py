@@ -5,7 +5,8 @@ schema and hands every micro-batch to the same batch logic as the batch jobs
 via ``foreachBatch``. The micro-batch id is the commit id of the write, so a
 micro-batch replayed after a restart finds its commit and adds nothing; the
 stream's checkpoint records which files were consumed. Per-key marks are read
-from the committed table, so they survive restarts with it.
+from the small summaries each commit stores with its rows, so they survive
+restarts with the table and cost nothing like a scan of it.
 """
 
 from __future__ import annotations
@@ -41,8 +42,10 @@ def stream_market_ingest(spark: SparkSession, source_dir: str, catalog: DataFram
     table = lake_table(spark, lake, "us_market_data")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read() if table.exists() else None
-        table.append(inc.ingest_market(batch, catalog, load_time, stored),
+        if f"epoch-{batch_id}" in table.committed_batches():
+            return
+        table.append(inc.ingest_market(batch, catalog, load_time,
+                                       stored_marks=table.stored_marks()),
                      batch_id=f"epoch-{batch_id}", sort_within=["series_id", "date"])
 
     _run(_read_files(spark, source_dir, schemas.QUOTE_FETCHES, files_per_batch), handle,

@@ -157,3 +157,22 @@ def test_run_status_counts(spark, small):
                 for r in ingest.run_status(quotes, releases, catalog, rid).collect()
                 if r["feed"] == "market")
     assert total == ingest.ingest_market_data(spark, small).count()
+
+
+def test_stored_marks_follow_commits(spark, small, lake):
+    table = lake_table(spark, lake, "us_market_data")
+    assert table.stored_marks() is None
+    quotes = read_input(spark, small, "quote_fetches")
+    catalog = read_input(spark, small, "series_catalog")
+    from ratelake.operators import incremental as inc
+    for lo, hi in [("2000-01-01", "2026-08-14"), ("2026-08-14", "2030-01-01")]:
+        part = quotes.where(F.col("fetched_at").between(F.lit(lo).cast("timestamp_ntz"),
+                                                        F.lit(hi).cast("timestamp_ntz")))
+        table.append(inc.ingest_market(part, catalog, stored_marks=table.stored_marks()))
+        from_data = table.read().groupBy("series_id").agg(F.max("date").alias("_stored"))
+        assert _rows(table.stored_marks()) == _rows(from_data)
+    # A table created without summaries falls back to its rows.
+    bare = LakeTable(spark, table.path, schemas.MARKET_DATA, ["asset_class"])
+    bare.append(table.read().limit(3))
+    assert _rows(table.stored_marks()) == _rows(
+        table.read().groupBy("series_id").agg(F.max("date").alias("_stored")))
