@@ -35,25 +35,41 @@ def _value(df: DataFrame, name: str) -> Column:
 
 
 def numeric_range(df: DataFrame, column: str, lo: float, hi: float) -> Column:
-    """Predicate lo <= column <= hi; NULL and NaN never match."""
-    return F.coalesce(_value(df, column).between(F.lit(lo), F.lit(hi)), F.lit(False))
+    """Predicate lo <= column <= hi; NULL and NaN never match.
+
+    Kept a plain comparison so it reaches the Parquet scan: NULL compares to
+    NULL (the row is dropped) and Spark orders NaN above every number, so a
+    finite upper bound already excludes it.
+    """
+    pred = F.col(column).between(F.lit(lo), F.lit(hi))
+    if _is(df, column, (T.FloatType, T.DoubleType)) and hi == float("inf"):
+        pred = pred & ~F.isnan(column)
+    return pred
 
 
 def date_range(df: DataFrame, column: str, start, end, midnight_end: bool = False) -> Column:
-    """Predicate: start 00:00 <= t, and t < end + 1 day (or t <= end 00:00)."""
-    t = F.col(column).cast("timestamp_ntz")
-    lo = F.lit(str(start)).cast("date").cast("timestamp_ntz")
-    end_day = F.lit(str(end)).cast("date")
-    upper = (t <= end_day.cast("timestamp_ntz")) if midnight_end else \
-        (t < F.date_add(end_day, 1).cast("timestamp_ntz"))
-    return F.coalesce((t >= lo) & upper, F.lit(False))
+    """Predicate: start 00:00 <= t, and t < end + 1 day (or t <= end 00:00).
+
+    Date columns are compared as dates, timestamp columns as timestamps, with
+    no cast on the column, so the bounds reach the Parquet scan.
+    """
+    c = F.col(column)
+    d0, d1 = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
+    if _is(df, column, T.DateType):
+        return (c >= d0) & (c <= d1)
+    if not _is(df, column, (T.TimestampType, T.TimestampNTZType)):
+        c = c.cast("timestamp_ntz")
+    lo = d0.cast("timestamp_ntz")
+    upper = (c <= d1.cast("timestamp_ntz")) if midnight_end else \
+        (c < F.date_add(d1, 1).cast("timestamp_ntz"))
+    return (c >= lo) & upper
 
 
 def in_categories(column: str, values: Sequence) -> Column:
     """Predicate: the column equals a listed value exactly; an empty list matches nothing."""
     if not values:
         return F.lit(False)
-    return F.coalesce(F.col(column).isin(list(values)), F.lit(False))
+    return F.col(column).isin(list(values))
 
 
 def filter_numeric_range(df: DataFrame, column: str, lo: float, hi: float) -> DataFrame:
@@ -102,7 +118,7 @@ def filter_table(df: DataFrame, filters: Mapping[str, tuple] | None = None,
 
 def filter_counts(df: DataFrame, filters: Mapping[str, tuple] | None = None) -> DataFrame:
     """Rows in total, after the filters, and after also dropping NULL rows; one pass."""
-    passed = filters_predicate(df, filters or {})
+    passed = F.coalesce(filters_predicate(df, filters or {}), F.lit(False))
     return df.agg(F.count(F.lit(1)).alias("total_rows"),
                   F.count_if(passed).alias("filtered_rows"),
                   F.count_if(passed & no_nulls(df)).alias("complete_rows"))
