@@ -30,11 +30,20 @@ def close_vintages(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.withColumn("realtime_end", F.coalesce(F.date_sub(nxt, 1), open_end()))
 
 
-def point_in_time(closed: DataFrame, as_of: str) -> DataFrame:
-    """Each observation's value as known on ``as_of`` (from closed intervals)."""
+def point_in_time(releases: DataFrame, as_of: str) -> DataFrame:
+    """Each observation's value as known on ``as_of``.
+
+    The release valid on a day is the latest one published by then, so the
+    answer is a filter on the publication date and one hash aggregate with
+    map-side partial aggregation; no window over all releases is needed, and
+    releases published after ``as_of`` are dropped before any shuffle.
+    """
     a = F.lit(as_of).cast("date")
-    return (closed.where((F.col("realtime_start") <= a) & (F.col("realtime_end") >= a))
-            .select("series_id", "observation_date", "value", "realtime_start"))
+    known = releases.where(F.col("realtime_start") <= a)
+    latest = F.max(F.struct("realtime_start", "value")).alias("k")
+    return (known.groupBy("series_id", "observation_date").agg(latest)
+            .select("series_id", "observation_date", F.col("k.value").alias("value"),
+                    F.col("k.realtime_start").alias("realtime_start")))
 
 
 def month_ends_between(lo: Column, hi: Column) -> Column:

@@ -45,8 +45,7 @@ def close_vintages(spark: SparkSession, root: str) -> DataFrame:
 
 def point_in_time(spark: SparkSession, root: str, as_of: str = "2025-06-30") -> DataFrame:
     """Each indicator's history as known on ``as_of``."""
-    closed = vintages.close_vintages(stored_indicators(spark, root))
-    return vintages.point_in_time(closed, as_of)
+    return vintages.point_in_time(stored_indicators(spark, root), as_of)
 
 
 def point_in_time_panel(spark: SparkSession, root: str, first_month: str = "2025-01-01",

@@ -325,3 +325,15 @@ def test_check_domains_counts_rows(spark):
     got = {(r["value"], r["rows"]) for r in
            quality.check_domains(cat, domains, {"unit": "unit"}).collect()}
     assert got == {("HOURS", 2), ("", 1)}
+
+
+def test_panel_months_equal_point_in_time(spark, small):
+    from ratelake.plans.stored import stored_indicators
+    raw = stored_indicators(spark, small).cache()
+    panel = vintages.point_in_time_panel(vintages.close_vintages(raw), "2024-01-01", "2024-06-30")
+    for month_end in ["2024-01-31", "2024-02-29", "2024-06-30"]:
+        got = sorted(tuple(r) for r in panel.where(F.col("as_of") == F.lit(month_end).cast("date"))
+                     .drop("as_of").collect())
+        want = sorted(tuple(r) for r in vintages.point_in_time(raw, month_end).collect())
+        assert got == want
+    raw.unpersist()
