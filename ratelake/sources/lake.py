@@ -116,9 +116,9 @@ class LakeTable:
         schema = T.StructType([self.schema[c] for c in self.marks_by]
                               + [T.StructField("_stored", self.schema[self.mark_col].dataType)])
         try:
+            # A commit made without summaries has no marks folder: the read fails.
             marks = self.spark.read.schema(schema).parquet(
                 *[f"{self.marks_path}/attempt={a}" for a in attempts])
-            marks.schema  # resolves the paths: a commit made without summaries fails here
         except AnalysisException:
             marks = self.read().select(*self.marks_by, F.col(self.mark_col).alias("_stored"))
         return marks.groupBy(*self.marks_by).agg(F.max("_stored").alias("_stored"))

@@ -212,7 +212,7 @@ def test_resample_matches_pandas(spark):
     pdf = pd.DataFrame({"t": times, "v": values})
     df = spark.createDataFrame(pdf.astype({"t": "datetime64[us]"})).withColumn(
         "t", F.col("t").cast("timestamp_ntz"))
-    codes = {"day": "D", "week": "W", "month": "ME", "quarter": "QE", "year": "YE"}
+    codes = {"hour": "h", "day": "D", "week": "W", "month": "ME", "quarter": "QE", "year": "YE"}
     for period, code in codes.items():
         for method in ["mean", "sum", "min", "max", "median", "std", "count"]:
             want = getattr(pdf.set_index("t")["v"].resample(code), method)()
