@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelake import schemas
-from ratelake.session import new_run_dir
+from ratelake.session import new_run_dir, shared_dir
 from ratelake.sources.inputs import read_input
 from ratelake.sources.lake import LakeTable
 
@@ -43,6 +43,8 @@ LAKE_TABLES = {
 
 
 def lake_dir(spark: SparkSession, lake: str | None) -> str:
+    """The lake folder to write to; also makes sure checkpoints have a shared folder."""
+    shared_dir(spark)
     return lake.rstrip("/") if lake else new_run_dir(spark, "lake")
 
 

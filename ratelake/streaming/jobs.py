@@ -19,6 +19,7 @@ from ratelake import schemas
 from ratelake.operators import incremental as inc
 from ratelake.plans.common import LOAD_TIME, lake_table
 from ratelake.plans.scans import SWAP_KEY, latest_per_key
+from ratelake.session import shared_dir
 from ratelake.sources.lake import LakeTable
 
 
@@ -83,6 +84,7 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def stream_swap_merge(spark: SparkSession, source_dir: str, lake: str, checkpoint: str,
                       files_per_batch: int = 1) -> LakeTable:
     """Keep a current swap-quote table (one row per key) up to date from arriving files."""
+    shared_dir(spark)
     table = LakeTable(spark, f"{lake}/raw/current_swap_quotes", schemas.SWAP_QUOTES,
                       ["curve_type"])
 
