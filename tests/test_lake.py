@@ -176,3 +176,34 @@ def test_stored_marks_follow_commits(spark, small, lake):
     bare.append(table.read().limit(3))
     assert _rows(table.stored_marks()) == _rows(
         table.read().groupBy("series_id").agg(F.max("date").alias("_stored")))
+
+
+def test_seed_load_by_position(spark, tmp_path):
+    from ratelake.sources.seeds import seed_load
+    from pyspark.sql import types as T
+    # Made-up seed rows; the header names differ from the declared columns.
+    sources = tmp_path / "sources.csv"
+    sources.write_text("source_code,source_name,source_type,priority,api_url,contact_email,"
+                       "is_active\nFRED,Federal data,API,1,https://x,a@b,TRUE\n"
+                       "TSY,Treasury,FILE,2,,,true\n")
+    declared = T.StructType([T.StructField(n, t) for n, t in [
+        ("source_code", T.StringType()), ("source_name", T.StringType()),
+        ("source_type", T.StringType()), ("reliability_tier", T.IntegerType()),
+        ("api_endpoint", T.StringType()), ("contact_info", T.StringType()),
+        ("is_active", T.BooleanType())]])
+    table = LakeTable(spark, str(tmp_path / "ref_sources"), declared)
+    rows = sorted(tuple(r) for r in seed_load(spark, str(sources), table).collect())
+    assert rows == [("FRED", "Federal data", "API", 1, "https://x", "a@b", True),
+                    ("TSY", "Treasury", "FILE", 2, None, None, True)]
+    seed_load(spark, str(sources), table)
+    assert table.read().count() == 2
+    stamped = LakeTable(spark, str(tmp_path / "stamped"),
+                        T.StructType(declared.fields + [T.StructField("_loaded_at",
+                                                                      T.TimestampNTZType())]))
+    when = dt.datetime(2026, 1, 2, 3, 4, 5)
+    assert {r["_loaded_at"] for r in seed_load(spark, str(sources), stamped, when).collect()} \
+        == {when}
+    short = tmp_path / "short.csv"
+    short.write_text("a,b\n1,2\n")
+    with pytest.raises(ValueError):
+        seed_load(spark, str(short), table)
