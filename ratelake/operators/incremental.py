@@ -176,11 +176,22 @@ def release_rows(releases: DataFrame, catalog: DataFrame) -> DataFrame:
 def ingest_vintages(releases: DataFrame, catalog: DataFrame,
                     load_time: dt.datetime | None = None,
                     stored: DataFrame | None = None) -> DataFrame:
-    """Releases a load adds: each release once, never one already stored."""
+    """Releases a load adds: each release once, never one already stored.
+
+    Only stored releases from the batch's earliest observation date on can
+    collide with it, so the stored side is bounded by that date first (one
+    scalar from the batch). Stored files are sorted by series and observation
+    date, so Parquet row-group statistics skip most of an old table.
+    """
     new = release_rows(releases, catalog)
     key = ["series_id", "observation_date", "realtime_start"]
     if stored is not None:
-        new = new.join(stored.select(*key), key, "left_anti")
+        first = (typed_releases(releases, catalog)
+                 .where(F.col("observation_date").isNotNull() & F.col("value").isNotNull())
+                 .agg(F.min("observation_date")).first()[0])
+        if first is not None:
+            recent = stored.where(F.col("observation_date") >= F.lit(first)).select(*key)
+            new = new.join(recent, key, "left_anti")
     attrs = active_series_catalog(catalog, "indicator").select("series_id", *VINTAGE_ATTRIBUTES)
     return (new.join(attrs, "series_id")
             .select("series_id", "category", "subcategory", "observation_date", "value",
