@@ -144,7 +144,12 @@ def realized_volatility(market: DataFrame, windows: Sequence[int] = (20, 60, 252
     rate_like = F.col("asset_class").isin(list(RATE_CLASSES))
     change = F.when(rate_like, F.col("value") - prev).otherwise(
         F.when((F.col("value") > 0) & (prev > 0), F.log(F.col("value") / prev)))
-    rows = market.select("series_id", "date", "value", "asset_class").withColumn("chg", change)
+    # Sliding frames cost rows x window CPU on few bytes: an explicit partition
+    # count (not coalesced by adaptive execution) spreads series over all
+    # cores, and it satisfies the window's partitioning, so no extra shuffle.
+    tasks = 2 * market.sparkSession.sparkContext.defaultParallelism
+    rows = (market.select("series_id", "date", "value", "asset_class")
+            .repartition(tasks, "series_id").withColumn("chg", change))
     for n in windows:
         frame = w.rowsBetween(-(n - 1), 0)
         rows = rows.withColumn(f"_vol{n}", F.when(F.count("chg").over(frame) == n,
