@@ -22,7 +22,11 @@ from tokenizers import Tokenizer
 from ratelake.llm.common import map_slices
 
 #: Entries kept in each cache of a Python worker; a full cache starts anew.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 700_000
+#: A word in Latin letters, and a sign after it.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
+#: Byte-level vocabularies spell bytes without a printable sign as the characters from 256 on.
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 class PrefixEncoder:
@@ -74,22 +78,21 @@ class PrefixEncoder:
 
     def encode(self, word: str) -> list[int]:
         """The ids of one word, given in the vocabulary's spelling and without the suffix."""
-        n = len(word)
-        ends = [[] for _ in range(n + 1)]
-        for at, match in self.inner.iter(word[:-1]):
-            ends[at + 1].append(match)
-        ends[n] = [(n - at, self.final[word[at:]]) for at in range(max(0, n - self.longest), n) if word[at:] in self.final]
-        last = [(None, 0)] * (n + 1)  # for each prefix: its last token, and where that starts
-        for end in range(1, n + 1):
-            for size, token in ends[end]:
-                before = last[end - size][0]
-                if size == end or before is not None and self.fits(before, token):
-                    last[end] = (token, end - size)
-                    break
+        n, fits = len(word), self.fits
+        last, starts = [None] * (n + 1), [0] * (n + 1)  # the last token of each prefix, and where it starts
+        for at, (size, token) in self.inner.iter(word[:-1]):  # by end, so that shorter prefixes are settled
+            end = at + 1
+            if last[end] is None and (size == end or last[end - size] is not None and fits(last[end - size], token)):
+                last[end], starts[end] = token, end - size
+        for start in range(max(0, n - self.longest), n):
+            token = self.final.get(word[start:])
+            if token is not None and (start == 0 or last[start] is not None and fits(last[start], token)):
+                last[n], starts[n] = token, start
+                break
         ids, at = [], n
         while at:
-            token, at = last[at]
-            ids.append(token)
+            ids.append(last[at])
+            at = starts[at]
         return ids[::-1]
 
 
@@ -110,8 +113,10 @@ class TextEncoder(dict):
 
     def split(self, part: str) -> list[str]:
         """The normalised words of a piece, in the vocabulary's spelling."""
-        if part.isascii() and part.isalpha():
-            return [part.lower()]
+        if plain := PLAIN_WORD.fullmatch(part):  # composed letters: lower case is all there is to normalise
+            word, sign = plain.groups()
+            word = word.lower()
+            return [word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS), *([sign] if sign else [])]
         return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))]
 
     def __missing__(self, piece: str) -> tuple[bytes, str]:

@@ -21,6 +21,8 @@ WORDS = 5
 BANDS, ROWS = 40, 5
 #: A link needs at least this share (in percent) of the union in common.
 PERCENT = 75
+#: Centres that a bucket gets in each round after the first.
+CENTRES = 3
 CACHE_SIZE = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -127,12 +129,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, most_rounds: int = 6) -> DataFrame:
+def near_duplicates(docs: DataFrame, most_rounds: int = 5) -> DataFrame:
     """n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
 
     Documents with equal sets are one class from the start. The first round joins each bucket's
     members to its smallest class. While a bucket still holds several components, further rounds
-    draw another centre for it, until a round finds no new link. component_id is the smallest doc_id
+    draw other centres for it, until a round finds no new link. component_id is the smallest doc_id
     of a component; a text without words is linked with nothing and is its own component. Rows with
     equal doc_id are judged by their own text. A null doc_id takes part, and is kept only where no
     row of its component has an id. Other columns are not read.
@@ -145,23 +147,20 @@ def near_duplicates(docs: DataFrame, most_rounds: int = 6) -> DataFrame:
     shared = buckets.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(shared.select("band", "centre"), "band"), "minhash")
     sets = stored(_full_sets(docs, classes.join(members.select("id").distinct(), "id", "left_semi")), "minhash")
-    links, tried, names, offered = None, None, None, members.select("centre", "id")
+    links, names, offered = None, None, members.select("centre", "id")
     for turn in range(most_rounds):
-        pairs = offered.where("centre != id").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "minhash")
-        found = stored(_confirmed(pairs, sets), "minhash")
+        pairs = offered.where("centre != id").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b"))
+        found = stored(_confirmed(pairs.distinct(), sets), "minhash")
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        tried = pairs if tried is None else tried.unionByName(pairs)
         names = stored(connected_components(links), "minhash")
-        # Buckets that still hold several components get another centre.
+        # Buckets that still hold several components get other centres, for members of other components.
         named = members.select("band", "id").join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        draw = F.struct(F.xxhash64("id", "band", F.lit(turn)).alias("draw"), "id", "component")
-        mixed_up = (named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min(draw).alias("new"))
-                    .where("x != y").select("band", F.col("new.id").alias("centre"), F.col("new.component").alias("own")))
+        draws = [F.min(F.struct(F.xxhash64("id", "band", F.lit(CENTRES * turn + k)).alias("draw"), "id", "component")) for k in range(CENTRES)]
+        mixed_up = (named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.array(*draws).alias("new"))
+                    .where("x != y").select("band", F.explode("new").alias("new"))
+                    .select("band", F.col("new.id").alias("centre"), F.col("new.component").alias("own")))
         offered = named.join(mixed_up, "band").where("component != own").select("centre", "id")
     own = classes.select("id", "digest", F.col("doc_id").alias("first_id"))
     if names is None:

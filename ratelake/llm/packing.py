@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from ratelake.llm.common import map_slices
 
 END_OF_DOCUMENT = 0
-CACHE_SIZE = 500_000
+CACHE_SIZE = 1_000_000
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 SPACES = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c))
 
@@ -74,14 +74,14 @@ class CachedTokenizer(dict):
             if self.run_of_space.search(text):
                 cut.append(self.pieces(text))
             else:
-                first, *rest = text.split(" ")
-                cut.append([first, *[" " + word for word in rest]])
-        missing = list({piece for row in cut for piece in row if piece not in self})
+                cut.append(text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.pieces(text))
+        every = set().union(*cut)
+        missing = every - self.keys()
         if len(self) + len(missing) > CACHE_SIZE:
             self.clear()
-            missing = list({piece for row in cut for piece in row})
+            missing = every
         if missing:
-            self._learn(missing)
+            self._learn(list(missing))
         return [b"".join(map(self.__getitem__, row)) for row in cut]
 
 
