@@ -16,7 +16,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.llm.common import map_slices
+from ratelake.llm.common import map_slices, stored
 
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -145,7 +145,7 @@ def infer_formats(docs: DataFrame, most: int = 2000) -> list[Automaton]:
             return {"kind": [k for k, _ in found], "form": [s for _, s in found]}
         return step
 
-    forms = map_slices(docs.select("text"), start, "kind string, form string").groupBy("kind", "form").count()
+    forms = stored(map_slices(docs.select("text"), start, "kind string, form string").groupBy("kind", "form").count(), "formats")
     automata = []
     for kind in KINDS[:3]:
         rows = forms.where(F.col("kind") == kind).orderBy(F.xxhash64("form"), "form").limit(most).collect()

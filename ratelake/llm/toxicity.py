@@ -10,6 +10,7 @@ isolated words.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 from itertools import product
@@ -29,6 +30,7 @@ REPORTS = "said says called wrote quoted claimed dit appelé écrit sagte nannte
 TAGS = {**dict.fromkeys(THREATS, "threat"), **dict.fromkeys(TARGETS, "target"),
         **dict.fromkeys(NEGATIONS, "negation"), **dict.fromkeys(REPORTS, "report")}
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+LETTERS = re.compile(r"[^\W\d_]+")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 
 
@@ -119,19 +121,20 @@ class ClauseMatcher:
         return found
 
 
-def _features(words: list[str]) -> set[str]:
-    """Words, and stems of 4 to 6 letters."""
-    return {w for w in words if len(w) > 2} | {w[:k] + "*" for w in words for k in (4, 5, 6) if len(w) > k}
+def _features(text: str) -> set[str]:
+    """A text's words, and their stems of 4 to 6 letters."""
+    words = set(LETTERS.findall(text.lower()))
+    found = {w for w in words if len(w) > 2} | {w[:k] + "*" for w in words for k in (4, 5, 6) if len(w) > k}
+    return set(map(sys.intern, found))  # texts share most of them
 
 
-def induce_lexicon(toxic: list[list[str]], clean: list[list[str]], least_share: float = 0.01, least_lift: float = 50.0) -> list[str]:
+def induce_lexicon(toxic: list[set[str]], clean: list[set[str]], least_share: float = 0.01, least_lift: float = 50.0) -> list[str]:
     """Words and stems that toxic texts share and clean ones lack.
 
     Greedy cover: each step takes the feature that most texts not yet covered have, the longer one
     on ties, until fewer than ``least_share`` of the toxic texts (5 at least) would be added.
     """
-    rows = [_features(words) for words in toxic]
-    seen = Counter(f for words in clean for f in _features(words))
+    rows, seen = toxic, Counter(f for row in clean for f in row)
     every = Counter(f for row in rows for f in row)
     least = max(5, least_share * len(rows))
     apart = {f for f, n in every.items() if n >= least
@@ -154,7 +157,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 6000) -> ToxicityModel
     """Learn the lexicon and the pattern weights from labelled documents (doc_id, text; doc_id, toxic).
 
     The sample is bounded: about ``most`` labelled documents, a third of them toxic if there are so
-    many, chosen by a hash of doc_id. Texts whose opening words repeat count once. Without labels,
+    many, chosen by a hash of doc_id. Equal texts count once. Without labels,
     the lexicon is empty and the weights are the priors.
     """
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
@@ -164,15 +167,14 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 6000) -> ToxicityModel
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     share = F.when(F.col("toxic") == 1, 1e6 * most / 3 / max(marked, 1)).otherwise(1e6 * most * 2 / 3 / max(total - marked, 1))
     chosen = known.where(draw < share)
-    words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))
     rows = (docs.where(F.col("doc_id").isNotNull()).join(F.broadcast(chosen), "doc_id")
-            .select("toxic", words.alias("words"), "text").dropDuplicates(["words"]).collect())
-    half = {y: [r["words"] for r in rows if r["toxic"] == y] for y in (0, 1)}
+            .select("toxic", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["text"]).collect())
+    half = {y: [_features(r["text"]) for r in rows if r["toxic"] == y] for y in (0, 1)}
     lexicon = induce_lexicon(half[1], half[0]) if half[1] and half[0] else []
     matcher = ClauseMatcher(lexicon)
     toxic, clean = Counter(), Counter()
     for r in rows:
-        found = matcher.patterns(r["text"] or "")
+        found = matcher.patterns(r["text"])
         (toxic if r["toxic"] else clean).update(set(found) or {"none"})
     # Each sample half stands for all labelled rows of its kind.
     up = {1: marked / max(len(half[1]), 1), 0: (total - marked) / max(len(half[0]), 1)}
