@@ -160,7 +160,7 @@ def predict_language(docs: DataFrame, net: ByteNetwork) -> DataFrame:
                       "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, net: ByteNetwork, least_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, net: ByteNetwork, least_score: float = 0.3) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose language is determined with at least ``least_score``."""
 
     def start():

@@ -134,6 +134,7 @@ def top_products(table: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     bars = seen.groupBy("query_row").agg(F.when(F.count("*") >= k, F.min("score")).alias("bar"))
     bounds = {r["level"]: r["longest"] for r in ordered.groupBy("level").agg(F.max("length").alias("longest")).collect()}
     levels = F.array(*[F.struct(F.lit(level).alias("level"), F.lit(longest).alias("longest")) for level, longest in sorted(bounds.items())])
+    levels = levels.cast("array<struct<level: int, longest: double>>")  # an empty table has no level to take types from
     asked = (queries.drop("block", "level").join(bars.withColumnRenamed("query_row", "row"), "row", "left")
              .withColumn("beat", F.coalesce(F.col("bar").cast("double"), lowest))
              .withColumn("level", F.explode(F.filter(levels, lambda x: x["longest"] * F.col("length") * (1 + 1e-9) >= F.col("beat"))["level"]))

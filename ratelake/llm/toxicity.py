@@ -167,7 +167,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 6000) -> ToxicityModel
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     share = F.when(F.col("toxic") == 1, 1e6 * most / 3 / max(marked, 1)).otherwise(1e6 * most * 2 / 3 / max(total - marked, 1))
     chosen = known.where(draw < share)
-    rows = (docs.where(F.col("doc_id").isNotNull()).join(F.broadcast(chosen), "doc_id")
+    rows = (docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).join(F.broadcast(chosen), "doc_id")
             .select("toxic", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["text"]).collect())
     half = {y: [_features(r["text"]) for r in rows if r["toxic"] == y] for y in (0, 1)}
     lexicon = induce_lexicon(half[1], half[0]) if half[1] and half[0] else []
