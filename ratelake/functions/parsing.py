@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 # fraction (or a point and fraction), optional exponent; white space around it.
 NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 # A calendar date written exactly as YYYY-MM-DD.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # An ISO date, optionally followed by a time of day (for role detection).
 ISO_DATETIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                        r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$")
+                        r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?"
+                        r"(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z")
 
 OPEN_END = "9999-12-31"
 

@@ -158,24 +158,14 @@ def _text_columns(df: DataFrame) -> list[str]:
     return [n for n in df.columns if not _is(df, n, NUMERIC_TYPES + TIME_TYPES)]
 
 
-def category_domains(df: DataFrame, max_values: int = 20, screen_limit: int = 1000) -> DataFrame:
-    """Distinct values of each text column that has between 1 and ``max_values`` of them.
-
-    A first, cheap pass estimates each column's distinct count with a sketch;
-    columns far above the limit are dropped before the exact pass, so
-    high-cardinality columns never shuffle their distinct values.
-    """
+def category_domains(df: DataFrame, max_values: int = 20) -> DataFrame:
+    """Distinct values of each text column that has between 1 and ``max_values`` of them."""
     names = _text_columns(df)
     if not names:
         return df.sparkSession.createDataFrame([], "column_name string, value string")
-    est = df.agg(*[F.approx_count_distinct(F.col(n).cast("string"), 0.05).alias(f"c{i}")
-                   for i, n in enumerate(names)]).first()
-    keep = [n for i, n in enumerate(names) if est[f"c{i}"] <= screen_limit]
-    if not keep:
-        return df.sparkSession.createDataFrame([], "column_name string, value string")
     pairs = (df.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("column_name"), F.col(n).cast("string").alias("value"))
-        for n in keep])).alias("p")).select("p.*")
+        for n in names])).alias("p")).select("p.*")
         .where(F.col("value").isNotNull()).distinct())
     counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
     offered = counts.where(F.col("n").between(1, max_values)).select("column_name")
@@ -228,42 +218,26 @@ def sort_curve_rows(yields: DataFrame) -> DataFrame:
     return yields.orderBy("date", tenor_years("tenor"), "curve_type", "series_id")
 
 
-SMALL_PICK = 100_000
-
-
 def select_rows(df: DataFrame, order: Sequence[Column | str], positions: Sequence[int]) -> DataFrame:
     """Rows at zero-based ``positions`` of ``df`` in the given order, with ``position``.
 
-    Small positions take the top rows (a bounded top-k, then a window over at
-    most ``max(positions) + 1`` rows). Large positions number rows without any
-    single-partition step: a global sort, a count per sorted partition, and
-    offsets from those few counts.
+    A global sort numbers the rows within each sorted partition; the partitions
+    start after the rows of those before them. No step holds all rows in one task.
     """
     wanted = sorted({int(p) for p in positions if int(p) >= 0})
     spark = df.sparkSession
     if not wanted:
         return spark.createDataFrame([], T.StructType(
             [T.StructField("position", T.LongType())] + df.schema.fields))
-    order = list(order)
-    if wanted[-1] < SMALL_PICK:
-        top = df.orderBy(*order).limit(wanted[-1] + 1)
-        pos = F.row_number().over(Window.orderBy(*order)) - 1
-        numbered = top.withColumn("position", pos.cast("long"))
-    else:
-        shared_dir(spark)
-        # Checkpointed so that the counts and the numbering see one sort.
-        ranked = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-                  .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
-        sizes = {r["_pid"]: r["n"] for r in ranked.groupBy("_pid")
-                 .agg(F.count(F.lit(1)).alias("n")).collect()}
-        offsets, total = {}, 0
-        for pid in sorted(sizes):
-            offsets[pid] = total
-            total += sizes[pid]
-        offset_map = F.create_map(*[x for pid, off in offsets.items()
-                                    for x in (F.lit(pid), F.lit(off))])
-        local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-        numbered = ranked.withColumn("position", (offset_map[F.col("_pid")] + local)
-                                     .cast("long")).drop("_pid", "_mid")
-    picked = numbered.where(F.col("position").isin(wanted))
-    return picked.select("position", *df.columns)
+    shared_dir(spark)
+    # Checkpointed so that the counts and the numbering see one sort.
+    ranked = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per sorted partition.
+    starts = (ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    numbered = ranked.join(F.broadcast(starts), "_pid").withColumn(
+        "position", (F.col("_start") + local).cast("long"))
+    return numbered.where(F.col("position").isin(wanted)).select("position", *df.columns)

@@ -135,7 +135,7 @@ SELECT series_id, d AS date, value FROM (
          row_number() OVER (PARTITION BY series_id, {_date('date')}
                             ORDER BY fetched_at DESC, value DESC NULLS LAST) AS rn
   FROM quote_fetches)
-WHERE rn = 1 AND d IS NOT NULL AND d BETWEEN DATE '1800-01-01' AND current_date"""
+WHERE rn = 1 AND d IS NOT NULL AND d BETWEEN DATE '1800-01-01' AND DATE '2026-12-31'"""
 
 _RELEASE_TEXT = f"""
 SELECT series_id, obs AS observation_date, rs AS realtime_start, value FROM (
@@ -434,16 +434,14 @@ SELECT * FROM (
   FROM position_reports)
 WHERE position IN (0, 1, 2, 7, 100, 2500, 10000000)"""
 
-FILTERED_SWAPS_FOR_EXPORT = """
-SELECT * FROM swap_quotes
-WHERE date BETWEEN DATE '2026-06-01' AND DATE '2026-09-30'
-  AND NOT isnan(rate) AND rate BETWEEN 0.0 AND 0.05"""
+EXPORTED_SWAPS = """
+SELECT * FROM swap_quotes"""
 
 MONTHLY_MEAN_SWAP_RATE_BY_CURVE = """
 SELECT CAST(last_day(date) AS DATE) AS bucket, curve_type, 'rate' AS measure,
        avg(CASE WHEN isnan(rate) THEN NULL ELSE rate END) AS value
 FROM swap_quotes
-WHERE date BETWEEN DATE '2026-01-01' AND DATE '2026-12-31' AND curve_type IS NOT NULL
+WHERE date IS NOT NULL AND curve_type IS NOT NULL
 GROUP BY ALL"""
 
 EXPORTED_MARKET_SERIES = _with(LATEST_CATALOG, MARKET) + """

@@ -24,10 +24,10 @@ CATALOG_COLUMNS = ["series_id", "line_no", "feed", "indicator", "asset_class", "
 
 
 def series_scan(spark: SparkSession, root: str, start: str = "1800-01-01",
-                end: str | None = None) -> DataFrame:
-    """Every series' observations between two dates, as the feed now reports them."""
+                end: str | None = None, today: dt.date = LOAD_TIME.date()) -> DataFrame:
+    """Every series' observations from ``start`` to ``end`` (``today`` if not given), as the feed now reports them."""
     (quotes,) = inputs(spark, root, "quote_fetches")
-    return src.series_scan(quotes, start, end)
+    return src.series_scan(quotes, end or today, start)
 
 
 def vintage_scan(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
@@ -162,7 +162,7 @@ def upsert_by_key(spark: SparkSession, root: str, cutoff: dt.datetime = SWAP_MER
                       schemas.SWAP_QUOTES, ["curve_type"])
     table.replace(latest_per_key(swaps.where(F.col("_loaded_at") < t)))
     merged = merge_swap_quotes(table.read(), swaps.where(F.col("_loaded_at") >= t))
-    table.replace(merged.checkpoint(eager=True))
+    table.replace(merged)
     return table.read()
 
 

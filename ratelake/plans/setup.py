@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ratelake import schemas
 from ratelake.operators import calendar, incremental, metadata
-from ratelake.plans.common import LOAD_TIME, inputs, lake_dir, lake_table
+from ratelake.plans.common import LOAD_TIME, MARK_KEYS, inputs, lake_dir, lake_table
 from ratelake.sources.lake import LakeTable
 from ratelake.sources.sinks import spec_schema
 
@@ -18,7 +18,7 @@ from ratelake.sources.sinks import spec_schema
 def _upsert(table: LakeTable, new: DataFrame, keys: list[str]) -> DataFrame:
     """Replace rows of ``new``'s keys in ``table`` (others stay), switching atomically."""
     if table.exists():
-        merged = incremental.upsert_by_key(table.read(), new, keys).checkpoint(eager=True)
+        merged = incremental.upsert_by_key(table.read(), new, keys)
     else:
         merged = new
     table.replace(merged)
@@ -66,7 +66,7 @@ def initialize(spark: SparkSession, specs: DataFrame, domains: DataFrame, lake:
 
     The specs are a fixed, small reference list, so its rows come to the
     driver to drive one create per table. Reference tables are replaced, never
-    appended twice.
+    appended twice. Metadata of tables declared elsewhere stays.
     """
     rows = sorted(metadata.distinct_specs(specs).collect(),
                   key=lambda r: (r["schema_name"], r["table_name"]))
@@ -74,7 +74,7 @@ def initialize(spark: SparkSession, specs: DataFrame, domains: DataFrame, lake:
     def create(r):
         partitions = list(r["partition_columns"] or [])
         table = LakeTable(spark, f"{lake}/{r['schema_name']}/{r['table_name']}",
-                          spec_schema(r["columns"]), partitions)
+                          spec_schema(r["columns"]), partitions, *MARK_KEYS.get(r["table_name"], ([], None)))
         return (r["schema_name"], r["table_name"], len(r["columns"]), partitions,
                 table.create(mode))
 
@@ -82,14 +82,13 @@ def initialize(spark: SparkSession, specs: DataFrame, domains: DataFrame, lake:
     with ThreadPoolExecutor(max_workers=8) as pool:
         report = list(pool.map(create, rows))
     meta = f"{lake}/meta"
-    LakeTable(spark, f"{meta}/table_metadata", schemas.TABLE_METADATA).replace(
-        metadata.table_metadata(specs, created_at))
-    LakeTable(spark, f"{meta}/column_metadata", schemas.COLUMN_METADATA).replace(
-        metadata.column_metadata(specs, created_at))
+    _upsert(lake_table(spark, lake, "table_metadata", "meta"), metadata.table_metadata(specs, created_at),
+            ["schema_name", "table_name"])
+    _upsert(lake_table(spark, lake, "column_metadata", "meta"), metadata.column_metadata(specs, created_at),
+            ["schema_name", "table_name", "column_name"])
     LakeTable(spark, f"{meta}/value_domains", schemas.VALUE_DOMAINS).replace(
         domains.select("domain", "value").distinct())
-    LakeTable(spark, f"{meta}/weekday_calendar", schemas.DATE_DIMENSION).replace(
-        calendar.weekday_calendar(spark))
+    lake_table(spark, lake, "date_dimension", "ref").replace(calendar.weekday_calendar(spark))
     return spark.createDataFrame(report, INIT_SCHEMA)
 
 

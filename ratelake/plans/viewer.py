@@ -133,9 +133,9 @@ def viewer_filter(swaps: DataFrame, days: tuple[str, str] | None = None,
 
 
 def viewer_filtered_export(spark: SparkSession, root: str,
-                           days: tuple[str, str] | None = ("2026-06-01", "2026-09-30"),
+                           days: tuple[str, str] | None = None,
                            curves: Sequence[str] | None = None,
-                           rates: tuple[float, float] | None = (0.0, 0.05),
+                           rates: tuple[float, float] | None = None,
                            drop_nulls: bool = False, out_dir: str | None = None) -> DataFrame:
     """Filter swap quotes, sort by date and export them as one CSV file with a header."""
     (swaps,) = inputs(spark, root, "swap_quotes")
@@ -146,7 +146,7 @@ def viewer_filtered_export(spark: SparkSession, root: str,
 
 def viewer_resample_series(spark: SparkSession, root: str, period: str = "month",
                            method: str = "mean",
-                           days: tuple[str, str] | None = ("2026-01-01", "2026-12-31"),
+                           days: tuple[str, str] | None = None,
                            curves: Sequence[str] | None = None,
                            rates: tuple[float, float] | None = None) -> DataFrame:
     """Filter swap quotes, resample the rate per curve and return chart-ready long form."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,15 +52,14 @@ def active_series_catalog(catalog: DataFrame, feed: str | None = None) -> DataFr
     return latest.drop("active")
 
 
-def series_scan(quotes: DataFrame, start: str = "1800-01-01", end: str | None = None) -> DataFrame:
+def series_scan(quotes: DataFrame, end: dt.date | str, start: str = "1800-01-01") -> DataFrame:
     """Each series' observations between two dates, as the feed now reports them.
 
     Per (series_id, date) the text of the latest fetch holding that date;
     within that fetch the greater text wins, NULL lowest.
     """
-    end_col = F.current_date() if end is None else F.lit(end).cast("date")
     rows = (quotes.select("series_id", "fetched_at", "value", coerce_date("date").alias("date"))
-            .where(F.col("date").between(F.lit(start).cast("date"), end_col)))
+            .where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))))
     latest = F.max(F.struct("fetched_at", "value")).alias("latest")
     return (rows.groupBy("series_id", "date").agg(latest)
             .select("series_id", "date", F.col("latest.value").alias("value")))

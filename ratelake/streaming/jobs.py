@@ -2,7 +2,7 @@
 
 Each stream reads a folder of fetch-log (or quote) files with an explicit
 schema and hands every micro-batch to the same batch logic as the batch jobs
-via ``foreachBatch``. The micro-batch id is the commit id of the write, so a
+via ``foreachBatch``. The checkpoint and the micro-batch id name the commit of the write, so a
 micro-batch replayed after a restart finds its commit and adds nothing; the
 stream's checkpoint records which files were consumed. Per-key marks are read
 from the small summaries each commit stores with its rows, so they survive
@@ -12,6 +12,7 @@ restarts with the table and cost nothing like a scan of it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,11 @@ def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True)
     return query
 
 
+def commit_id(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch among all streams that write a table: a new checkpoint counts from 0 again."""
+    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{batch_id}"
+
+
 def _read_files(spark: SparkSession, source_dir: str, schema, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
@@ -43,11 +49,11 @@ def stream_market_ingest(spark: SparkSession, source_dir: str, catalog: DataFram
     table = lake_table(spark, lake, "us_market_data")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if f"epoch-{batch_id}" in table.committed_batches():
+        if commit_id(checkpoint, batch_id) in table.committed_batches():
             return
         table.append(inc.ingest_market(batch, catalog, load_time,
                                        stored_marks=table.stored_marks()),
-                     batch_id=f"epoch-{batch_id}", sort_within=["series_id", "date"])
+                     batch_id=commit_id(checkpoint, batch_id), sort_within=["series_id", "date"])
 
     _run(_read_files(spark, source_dir, schemas.QUOTE_FETCHES, files_per_batch), handle,
          checkpoint)
@@ -63,7 +69,7 @@ def stream_vintage_ingest(spark: SparkSession, source_dir: str, catalog: DataFra
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = table.read() if table.exists() else None
         table.append(inc.ingest_vintages(batch, catalog, load_time, stored),
-                     batch_id=f"epoch-{batch_id}")
+                     batch_id=commit_id(checkpoint, batch_id))
 
     _run(_read_files(spark, source_dir, schemas.RELEASE_FETCHES, files_per_batch), handle,
          checkpoint)
@@ -89,12 +95,11 @@ def stream_swap_merge(spark: SparkSession, source_dir: str, lake: str, checkpoin
                       ["curve_type"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if f"epoch-{batch_id}" in table.committed_batches():
+        if commit_id(checkpoint, batch_id) in table.committed_batches():
             return
         current = table.read() if table.exists() else None
         merged = merge_latest(current, batch)
-        # The merge reads the table it replaces: materialise it before the switch.
-        table.replace_batch(merged.checkpoint(eager=True), f"epoch-{batch_id}")
+        table.replace_batch(merged, commit_id(checkpoint, batch_id))
 
     _run(_read_files(spark, source_dir, schemas.SWAP_QUOTES, files_per_batch), handle,
          checkpoint)

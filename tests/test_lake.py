@@ -118,13 +118,14 @@ def test_swap_merge_is_order_independent(spark, small):
 def test_csv_round_trip_exact(spark, tmp_path):
     # Made-up rows with text that needs quoting.
     rows = [("A,1", dt.date(2024, 1, 2), 0.1 + 0.2, 'say "hi"', "RATE", ""),
-            ("B", dt.date(2024, 1, 1), 1e-17, "line\nbreak", None, "1M")]
+            ("B", dt.date(2024, 1, 1), 1e-17, "line\nbreak", None, " 1M ")]
     df = spark.createDataFrame(rows, "series_id string, date date, value double, "
                                      "indicator string, asset_class string, maturity string")
     back = write_single_csv(spark, df, ["date", "series_id"], str(tmp_path / "out")).collect()
     assert [r["series_id"] for r in back] == ["B", "A,1"]
     assert back[1]["value"] == 0.1 + 0.2 and back[0]["value"] == 1e-17
     assert back[1]["indicator"] == 'say "hi"' and back[0]["indicator"] == "line\nbreak"
+    assert (back[1]["maturity"], back[0]["maturity"], back[0]["asset_class"]) == ("", " 1M ", None)
     files = [f for f in os.listdir(tmp_path / "out") if f.endswith(".csv")]
     assert len(files) == 1
 
@@ -138,6 +139,8 @@ def test_initialize_lake_rerun_reports_nothing_created(spark, small, lake):
     assert all(r["created"] for r in over)
     market = lake_table(spark, lake, "us_market_data")
     assert market.read().count() == 0
+    assert os.listdir(f"{lake}/raw/us_market_data/_marks")
+    assert lake_table(spark, lake, "date_dimension", "ref").read().count() == 11_323
 
 
 def test_run_status_counts(spark, small):

@@ -306,13 +306,23 @@ def test_position_changes_latest_publication_and_gaps(spark):
     assert out[D(2024, 1, 23)]["change_short"] is None and out[D(2024, 1, 23)]["change_net"] is None
 
 
-def test_select_rows_small_and_large_paths_agree(spark, monkeypatch):
-    df = spark.range(500).select((F.col("id") % 37).alias("k"), F.col("id"))
-    order = ["k", "id"]
-    small = explore.select_rows(df, order, [0, 5, 499, 800]).orderBy("position").collect()
-    monkeypatch.setattr(explore, "SMALL_PICK", 0)
-    large = explore.select_rows(df, order, [0, 5, 499, 800]).orderBy("position").collect()
-    assert small == large and [r["position"] for r in small] == [0, 5, 499]
+def test_select_rows_equals_a_sorted_list(spark):
+    df = spark.range(500).select((F.col("id") % 37).alias("k"), F.col("id")).repartition(7)
+    got = explore.select_rows(df, ["k", "id"], [0, 5, 499, 800]).orderBy("position").collect()
+    ranked = sorted((i % 37, i) for i in range(500))
+    assert [tuple(r) for r in got] == [(p, *ranked[p]) for p in (0, 5, 499)]
+
+
+def test_domains_of_a_column_with_many_values(spark):
+    df = spark.range(1500).select(F.col("id").cast("string").alias("c"))
+    assert explore.category_domains(df, max_values=2000).count() == 1500
+
+
+def test_date_texts_with_line_breaks_and_times(spark):
+    df = spark.createDataFrame([("2024-01-02\n", "2024-01-02T10:00:00Z", "2024-01-02T99:99:00")], "a string, b string, c string")
+    assert df.select(coerce_date("a")).first()[0] is None
+    roles = {r["column_name"]: r["role"] for r in explore.detect_time_columns(df).collect()}
+    assert roles == {"a": "category", "b": "time", "c": "category"}
 
 
 def test_check_domains_counts_rows(spark):
