@@ -108,8 +108,9 @@ def curve_fetch_rows(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
             .agg((F.max("number") / 100.0).alias("yield")))
 
 
-def _market_output(appended: DataFrame, catalog: DataFrame,
-                   load_time: dt.datetime | None) -> DataFrame:
+def market_output(appended: DataFrame, catalog: DataFrame,
+                  load_time: dt.datetime | None) -> DataFrame:
+    """Market rows as the market table stores them, with their catalog attributes."""
     attrs = active_series_catalog(catalog, "market").select(
         "series_id", "indicator", "asset_class", "maturity")
     return (appended.join(attrs, "series_id")
@@ -130,7 +131,7 @@ def ingest_market(quotes: DataFrame, catalog: DataFrame, load_time: dt.datetime
     if stored_marks is None and stored is not None:
         stored_marks = stored.groupBy("series_id").agg(F.max("date").alias("_stored"))
     appended = apply_fetches_in_order(rows, ["series_id"], stored_marks)
-    return _market_output(appended.select("series_id", "date", "value"), catalog, load_time)
+    return market_output(appended.select("series_id", "date", "value"), catalog, load_time)
 
 
 def _curve_output(appended: DataFrame, catalog: DataFrame,
@@ -156,23 +157,33 @@ def ingest_curve(quotes: DataFrame, catalog: DataFrame, load_time: dt.datetime |
     return _curve_output(appended.select("series_id", "date", "yield"), catalog, load_time)
 
 
-def release_rows(releases: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Usable releases, one per (series_id, observation_date, realtime_start).
+def usable_releases(releases: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Fetched releases of active indicators with a real observation date and a number."""
+    return (typed_releases(releases, catalog)
+            .where(F.col("observation_date").isNotNull() & F.col("value").isNotNull())
+            .select("series_id", "observation_date", "realtime_start", "fetched_at", "value",
+                    "realtime_end"))
+
 
-    The first fetch that delivered a release fixes its value and end; within
-    that fetch the larger value wins. One partial-plus-final aggregate.
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per release: the first fetch that delivered it fixes its value and end.
+
+    Within that fetch the larger value wins. One partial-plus-final aggregate.
     """
-    rows = typed_releases(releases, catalog)
-    usable = rows.where(F.col("observation_date").isNotNull() & F.col("value").isNotNull())
     first = F.min(F.struct("fetched_at", (-F.col("value")).alias("neg_value"),
                            "realtime_end")).alias("first")
-    return (usable.groupBy("series_id", "observation_date", "realtime_start").agg(first)
+    return (rows.groupBy("series_id", "observation_date", "realtime_start").agg(first)
             .select("series_id", "observation_date", "realtime_start",
                     F.col("first.fetched_at").alias("fetched_at"),
                     (-F.col("first.neg_value")).alias("value"),
                     F.col("first.realtime_end").alias("realtime_end")))
 
 
+def release_rows(releases: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Usable releases, one per (series_id, observation_date, realtime_start)."""
+    return first_deliveries(usable_releases(releases, catalog))
+
+
 def ingest_vintages(releases: DataFrame, catalog: DataFrame,
                     load_time: dt.datetime | None = None,
                     stored: DataFrame | None = None) -> DataFrame:
@@ -192,6 +203,11 @@ def ingest_vintages(releases: DataFrame, catalog: DataFrame,
         if first is not None:
             recent = stored.where(F.col("observation_date") >= F.lit(first)).select(*key)
             new = new.join(recent, key, "left_anti")
+    return release_output(new, catalog, load_time)
+
+
+def release_output(new: DataFrame, catalog: DataFrame, load_time: dt.datetime | None) -> DataFrame:
+    """Releases as the indicators table stores them, with their catalog attributes."""
     attrs = active_series_catalog(catalog, "indicator").select("series_id", *VINTAGE_ATTRIBUTES)
     return (new.join(attrs, "series_id")
             .select("series_id", "category", "subcategory", "observation_date", "value",
@@ -212,7 +228,24 @@ def full_reload_market(quotes: DataFrame, catalog: DataFrame,
     latest = (rows.groupBy("series_id", "date")
               .agg(F.max(F.struct("fetched_at", "value")).alias("latest"))
               .select("series_id", "date", F.col("latest.value").alias("value")))
-    merged = _market_output(latest, catalog, load_time)
+    merged = market_output(latest, catalog, load_time)
+    if stored is None:
+        return merged
+    return upsert_by_key(stored, merged, ["series_id", "date"])
+
+
+def full_reload_curve(quotes: DataFrame, catalog: DataFrame,
+                      load_time: dt.datetime | None = None,
+                      stored: DataFrame | None = None) -> DataFrame:
+    """Full-mode load of curves: each (series_id, date) takes the yield of its latest fetch.
+
+    A yield that the latest fetch reports as missing replaces a stored number.
+    """
+    rows = curve_fetch_rows(quotes, catalog)
+    latest = (rows.groupBy("series_id", "date")
+              .agg(F.max(F.struct("fetched_at", "yield")).alias("latest"))
+              .select("series_id", "date", F.col("latest.yield").alias("yield")))
+    merged = _curve_output(latest, catalog, load_time)
     if stored is None:
         return merged
     return upsert_by_key(stored, merged, ["series_id", "date"])

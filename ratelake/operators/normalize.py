@@ -77,10 +77,13 @@ def normalize_curve(quotes: DataFrame, catalog: DataFrame,
 
 
 def rejected_dates(quotes: DataFrame, catalog: DataFrame, feed: str) -> DataFrame:
-    """Per series of a feed, the number of fetched rows dropped for an invalid date."""
-    rows = typed_quotes(quotes, catalog, feed)
-    return rows.groupBy("series_id").agg(
-        F.count_if(F.col("date").isNull()).alias("rejected_rows"))
+    """Per series of a feed, the number of fetched rows dropped for an invalid date.
+
+    Identical rows count once; series without such rows are absent.
+    """
+    invalid = quotes.where(coerce_date("date").isNull()).distinct()
+    active = active_series_catalog(catalog, feed).select("series_id")
+    return invalid.join(active, "series_id").groupBy("series_id").agg(F.count("*").alias("rejected_rows"))
 
 
 VINTAGE_ATTRIBUTES = ["category", "subcategory", "indicator", "unit", "frequency"]

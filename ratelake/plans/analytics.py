@@ -67,7 +67,7 @@ def calculated_spreads_table(spark: SparkSession, root: str, curve: str = "CMT",
     table = lake_table(spark, lake_dir(spark, lake), "calculated_spreads")
     if table.exists():
         kept = table.read().join(new.select("date").distinct(), "date", "left_anti")
-        new = kept.unionByName(new).checkpoint(eager=True)
+        new = kept.unionByName(new)
     table.replace(new, sort_within=["date"])
     return table.read()
 

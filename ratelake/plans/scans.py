@@ -15,6 +15,7 @@ from ratelake.functions.parsing import nan_to_null
 from ratelake.operators import incremental as inc
 from ratelake.operators import normalize as norm
 from ratelake.plans.common import CUTOFF, LOAD_TIME, inputs, lake_dir
+from ratelake.plans.ingest import record_rejects
 from ratelake.plans.stored import stored_market
 from ratelake.sources import inputs as src
 from ratelake.sources.sinks import declared_table, write_single_csv
@@ -73,10 +74,14 @@ def attach_series_metadata(spark: SparkSession, root: str) -> DataFrame:
     return norm.attach_series_metadata(quotes, catalog)
 
 
-def normalize_market(spark: SparkSession, root: str,
-                     load_time: dt.datetime = LOAD_TIME) -> DataFrame:
-    """Typed market rows with series attributes; non-numbers dropped."""
+def normalize_market(spark: SparkSession, root: str, load_time: dt.datetime = LOAD_TIME,
+                     lake: str | None = None) -> DataFrame:
+    """Typed market rows with series attributes; non-numbers dropped.
+
+    Rows dropped for an invalid date are counted per series in the lake's table of rejects.
+    """
     quotes, catalog = inputs(spark, root, "quote_fetches", "series_catalog")
+    record_rejects(spark, quotes, catalog, "market", lake_dir(spark, lake), "us_market_data", load_time)
     return norm.normalize_market(quotes, catalog, load_time)
 
 

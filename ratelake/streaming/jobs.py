@@ -2,7 +2,8 @@
 
 Each stream reads a folder of fetch-log (or quote) files with an explicit
 schema and hands every micro-batch to the same batch logic as the batch jobs
-via ``foreachBatch``. The checkpoint and the micro-batch id name the commit of the write, so a
+via ``foreachBatch``. Fetched rows are kept with their fetch time, so a fetch that arrives late or
+in parts still gives the table that one batch load would. The checkpoint and the micro-batch id name the commit of the write, so a
 micro-batch replayed after a restart finds its commit and adds nothing; the
 stream's checkpoint records which files were consumed. Per-key marks are read
 from the small summaries each commit stores with its rows, so they survive
@@ -13,8 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratelake import schemas
 from ratelake.operators import incremental as inc
@@ -42,18 +46,64 @@ def _read_files(spark: SparkSession, source_dir: str, schema, files_per_batch: i
             .parquet(source_dir))
 
 
+def _apply_arrivals(batch: DataFrame, batch_name: str, table: LakeTable, arrived: LakeTable,
+                    in_order: Callable[[DataFrame], DataFrame],
+                    from_all: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring ``table`` to what one load of all fetched rows seen so far would store.
+
+    ``batch`` holds usable fetched rows; ``arrived`` keeps all of them, with their fetch time. Series
+    whose fetches are all later than those seen before go through ``in_order``, which gives the rows
+    to append. A fetch split over micro-batches, or one that arrives late, can change what earlier
+    rows stored: its series are computed again by ``from_all`` from every row that arrived.
+    """
+    if batch_name in table.committed_batches():
+        return
+    seen = arrived.stored_marks()
+    # Kept before the table changes: if this run stops in between, the repeated batch counts as late.
+    arrived.append(batch, batch_id=batch_name)
+    if seen is None:
+        table.append(in_order(batch), batch_id=batch_name)
+        return
+    first = batch.groupBy("series_id").agg(F.min("fetched_at").alias("first"))
+    late = first.join(seen, "series_id").where(F.col("first") <= F.col("_stored")).select("series_id")
+    late = late.persist()
+    if late.isEmpty():
+        table.append(in_order(batch), batch_id=batch_name)
+    else:
+        again = from_all(arrived.read().join(late, "series_id", "left_semi"))
+        new = in_order(batch.join(late, "series_id", "left_anti"))
+        kept = table.read().join(late, "series_id", "left_anti")
+        table.replace_batch(kept.unionByName(again).unionByName(new), batch_name)
+    late.unpersist()
+
+
+def _arrivals(spark: SparkSession, lake: str, name: str, schema: str) -> LakeTable:
+    """The table of usable fetched rows behind a streamed table, with the latest fetch per series."""
+    return LakeTable(spark, f"{lake}/raw/_arrived_{name}", T.StructType.fromDDL(schema),
+                     marks_by=["series_id"], mark_col="fetched_at")
+
+
 def stream_market_ingest(spark: SparkSession, source_dir: str, catalog: DataFrame, lake: str,
                          checkpoint: str, load_time: dt.datetime = LOAD_TIME,
                          files_per_batch: int = 1) -> LakeTable:
-    """Incremental market ingest over arriving quote-fetch files."""
+    """Incremental market ingest over quote-fetch files, which may arrive in any order and split."""
     table = lake_table(spark, lake, "us_market_data")
+    arrived = _arrivals(spark, lake, "us_market_data",
+                        "series_id string, fetched_at timestamp_ntz, date date, value double")
+
+    def appended(rows: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+        new = inc.apply_fetches_in_order(rows, ["series_id"], marks)
+        return inc.market_output(new.select("series_id", "date", "value"), catalog, load_time)
+
+    def from_all(rows: DataFrame) -> DataFrame:
+        whole = rows.groupBy("series_id", "fetched_at", "date").agg(F.max("value").alias("value"))
+        return appended(whole)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if commit_id(checkpoint, batch_id) in table.committed_batches():
-            return
-        table.append(inc.ingest_market(batch, catalog, load_time,
-                                       stored_marks=table.stored_marks()),
-                     batch_id=commit_id(checkpoint, batch_id), sort_within=["series_id", "date"])
+        rows = inc.market_fetch_rows(batch, catalog).persist()
+        _apply_arrivals(rows, commit_id(checkpoint, batch_id), table, arrived,
+                        lambda new: appended(new, table.stored_marks()), from_all)
+        rows.unpersist()
 
     _run(_read_files(spark, source_dir, schemas.QUOTE_FETCHES, files_per_batch), handle,
          checkpoint)
@@ -63,13 +113,24 @@ def stream_market_ingest(spark: SparkSession, source_dir: str, catalog: DataFram
 def stream_vintage_ingest(spark: SparkSession, source_dir: str, catalog: DataFrame, lake: str,
                           checkpoint: str, load_time: dt.datetime = LOAD_TIME,
                           files_per_batch: int = 1) -> LakeTable:
-    """Indicator-release ingest over arriving release-fetch files; each release once."""
+    """Indicator-release ingest over release-fetch files, in any order and split; each release once."""
     table = lake_table(spark, lake, "us_economic_indicators")
+    arrived = _arrivals(spark, lake, "us_economic_indicators",
+                        "series_id string, observation_date date, realtime_start date, "
+                        "fetched_at timestamp_ntz, value double, realtime_end date")
+    release = ["series_id", "observation_date", "realtime_start"]
+
+    def from_all(rows: DataFrame) -> DataFrame:
+        return inc.release_output(inc.first_deliveries(rows), catalog, load_time)
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        stored = table.read().select(*release).join(rows.select("series_id").distinct(), "series_id", "left_semi")
+        return from_all(rows.join(stored, release, "left_anti"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read() if table.exists() else None
-        table.append(inc.ingest_vintages(batch, catalog, load_time, stored),
-                     batch_id=commit_id(checkpoint, batch_id))
+        rows = inc.release_rows(batch, catalog).persist()
+        _apply_arrivals(rows, commit_id(checkpoint, batch_id), table, arrived, in_order, from_all)
+        rows.unpersist()
 
     _run(_read_files(spark, source_dir, schemas.RELEASE_FETCHES, files_per_batch), handle,
          checkpoint)

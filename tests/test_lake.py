@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratelake import schemas
+from ratelake.operators import incremental as inc
 from ratelake.plans import ingest, scans, setup
 from ratelake.plans.common import lake_table
-from ratelake.sources.inputs import read_input
+from ratelake.sources.inputs import active_series_catalog, read_input
 from ratelake.sources.lake import LakeTable
 from ratelake.sources.sinks import write_single_csv
 from ratelake.streaming import jobs
@@ -106,6 +107,68 @@ def test_streaming_market_ingest_replay_adds_nothing(spark, small, tmp_path):
     assert _rows(table.read()) == expected
 
 
+@pytest.mark.parametrize("feed, stream, load", [
+    ("quote_fetches", jobs.stream_market_ingest, ingest.load_market),
+    ("release_fetches", jobs.stream_vintage_ingest, ingest.load_vintages)])
+def test_streams_equal_the_batch_load_for_any_split(spark, small, tmp_path, feed, stream, load):
+    fetched = read_input(spark, small, feed)
+    catalog = read_input(spark, small, "series_catalog")
+    middle = fetched.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    # Later fetches come first, and every fetch is split over two files.
+    for later in (True, False):
+        for half in (0, 1):
+            part = fetched.where(((F.col("fetched_at") >= F.lit(middle)) == F.lit(later))
+                                 & (F.pmod(F.hash("date", "value"), F.lit(2)) == half))
+            folder = tmp_path / "in" / f"{'a' if later else 'b'}{half}"
+            part.coalesce(1).write.parquet(str(folder))
+    lake, source = str(tmp_path / "lake"), str(tmp_path / "in" / "*")
+    expected = _rows(load(spark, fetched, catalog, str(tmp_path / "batch")).read())
+    assert _rows(stream(spark, source, catalog, lake, str(tmp_path / "first")).read()) == expected
+    # A new checkpoint delivers everything again.
+    again = stream(spark, source, catalog, lake, str(tmp_path / "second"), files_per_batch=4)
+    assert _rows(again.read()) == expected
+
+
+def test_rejects_and_run_status_do_not_pile_up(spark, small, tmp_path):
+    lake = str(tmp_path / "lake")
+    catalog = read_input(spark, small, "series_catalog")
+    series = active_series_catalog(catalog, "market").first()["series_id"]
+    # Made-up rows with impossible dates; the first one landed twice.
+    rows = [(1, series, day, "1.0", dt.datetime(2026, 3, 1)) for day in ("2026-02-30", "2026-02-30", "", "2026-02-27")]
+    quotes = spark.createDataFrame(rows, schemas.QUOTE_FETCHES)
+    for _ in range(2):
+        counts = ingest.record_rejects(spark, quotes, catalog, "market", lake, "t", None).read().collect()
+        assert [(r["series_id"], r["rejected_rows"]) for r in counts] == [(series, 2)]
+    assert _rows(ingest.ingest_run_status(spark, small, lake=lake)) == _rows(ingest.ingest_run_status(spark, small, lake=lake))
+
+
+def test_full_reload_of_yields_applies_corrections(spark, lake):
+    # Made-up fetches: a yield is corrected, then another one is withdrawn.
+    catalog = spark.createDataFrame([("Y", 1, "curve", "ten years", "10Y", "GOV", "true")],
+                                    "series_id string, line_no long, feed string, indicator string, tenor string, "
+                                    "curve_type string, active string")
+    catalog = catalog.select("*", *[F.lit(None).cast("string").alias(c) for c in schemas.SERIES_CATALOG.fieldNames()
+                                    if c not in catalog.columns])
+    first, second = dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 6)
+    quotes = spark.createDataFrame([(1, "Y", "2024-01-02", "4.20", first), (1, "Y", "2024-01-03", "4.30", first),
+                                    (2, "Y", "2024-01-02", "4.25", second), (2, "Y", "2024-01-03", ".", second)],
+                                   schemas.QUOTE_FETCHES)
+    found = {r["date"].day: r["yield"] for r in inc.full_reload_curve(quotes, catalog).collect()}
+    assert found == {2: pytest.approx(0.0425), 3: None}
+
+
+def test_date_range_bounds_every_feed(spark, small, tmp_path):
+    lo, hi = dt.date(2020, 1, 1), dt.date(2022, 12, 31)
+    lake = str(tmp_path / "lake")
+    rows = ingest.ingest_date_range(spark, small, lo, hi, lake=lake)
+    once = _rows(rows)
+    seen = rows.groupBy("feed").agg(F.min("date"), F.max("date"), F.max("realtime_start")).collect()
+    assert {r[0] for r in seen} == set(ingest.FEEDS)
+    assert all(r[1] >= lo and r[2] <= hi and (r[3] is None or r[3] <= hi) for r in seen)
+    assert _rows(ingest.ingest_date_range(spark, small, lo, hi, lake=lake)) == once
+    assert ingest.ingest_date_range(spark, small, hi, lo, feeds=["market"], lake=str(tmp_path / "none")).isEmpty()
+
+
 def test_swap_merge_is_order_independent(spark, small):
     swaps = read_input(spark, small, "swap_quotes")
     a = swaps.where(F.col("tenor").isin("1Y", "2Y", "5Y"))
