@@ -241,3 +241,14 @@ def select_rows(df: DataFrame, order: Sequence[Column | str], positions: Sequenc
     numbered = ranked.join(F.broadcast(starts), "_pid").withColumn(
         "position", (F.col("_start") + local).cast("long"))
     return numbered.where(F.col("position").isin(wanted)).select("position", *df.columns)
+
+
+def row_details(row: DataFrame) -> DataFrame:
+    """Each row as (column_name, value) pairs, values as text; timestamps keep all six fraction digits."""
+    def text(field: T.StructField):
+        c = F.col(field.name)
+        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return c.cast("string")
+    pairs = [F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value")) for f in row.schema.fields]
+    return row.select(F.inline(F.array(*pairs)))

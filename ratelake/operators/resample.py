@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratelake.functions.parsing import nan_to_null
+
 PERIODS = ("hour", "day", "week", "month", "quarter", "year")
 METHODS = ("mean", "sum", "min", "max", "median", "std", "count")
 STEPS = {"hour": "INTERVAL 1 HOUR", "day": "INTERVAL 1 DAY", "week": "INTERVAL 7 DAYS",
@@ -121,6 +123,20 @@ def resample_by_group(df: DataFrame, time_col: str, value_col: str, group_cols:
             .agg(aggregate(method, F.col("_v")).alias("value")))
 
 
+def resample_columns(df: DataFrame, time_col: str, value_cols: Sequence[str],
+                     group_cols: Sequence[str], period: str, method: str) -> DataFrame:
+    """Several value columns per observed (bucket, groups), in one aggregate.
+
+    A missing value in one column does not take the row from the others.
+    """
+    label = bucket(F.col(time_col).cast("timestamp_ntz"), period)
+    if _is_date(df, time_col):
+        label = label.cast("date")
+    rows = df.dropna(subset=[time_col, *group_cols])
+    values = [aggregate(method, nan_to_null(F.col(c).cast("double"))).alias(c) for c in value_cols]
+    return rows.groupBy(label.alias("bucket"), *group_cols).agg(*values)
+
+
 def approx_resample_median(df: DataFrame, time_col: str, value_col: str,
                            group_cols: Sequence[str], period: str = "month",
                            accuracy: int = 10_000) -> DataFrame:

@@ -111,3 +111,34 @@ def revision_stats(vintages: DataFrame) -> DataFrame:
         F.count_if(F.col("n_releases") > 1).alias("revised_dates"),
         (100.0 * F.count_if(F.col("n_releases") > 1) / dates).alias("revised_pct"),
         (F.sum("n_rows") / dates).alias("rows_per_date"))
+
+
+def revision_sizes(releases: DataFrame) -> DataFrame:
+    """Each later release against the first print of its observation.
+
+    ``mean_abs_revision`` is the mean size over all revisions of the series.
+    """
+    key = ["series_id", "observation_date"]
+    first = (releases.groupBy(*key).agg(F.min(F.struct("realtime_start", "value")).alias("first"))
+             .select(*key, F.col("first.realtime_start").alias("first_start"), F.col("first.value").alias("first_value")))
+    later = (releases.join(first, key).where(F.col("realtime_start") > F.col("first_start"))
+             .select(*key, "realtime_start", "first_value", (F.col("value") - F.col("first_value")).alias("revision")))
+    means = later.groupBy("series_id").agg(F.avg(F.abs("revision")).alias("mean_abs_revision"))
+    return later.join(means, "series_id")
+
+
+def publication_delays(schedule: DataFrame, published: DataFrame) -> DataFrame:
+    """First publication of each planned period against its latest planned day.
+
+    ``published`` holds valid releases (series_id, period, published_on, fetched_at). A period without
+    any is overdue once its series was fetched after the planned day, else pending.
+    """
+    plans = (schedule.groupBy("series_id", "period").agg(F.max(F.struct("announced_at", "planned_date")).alias("plan"))
+             .select("series_id", "period", F.col("plan.planned_date").alias("planned_date")).where("planned_date is not null"))
+    first = published.groupBy("series_id", "period").agg(F.min("published_on").alias("published_on"))
+    fetched = published.groupBy("series_id").agg(F.max("fetched_at").cast("date").alias("last_fetch"))
+    late = F.datediff("published_on", "planned_date")
+    status = (F.when(late <= 0, "on_time").when(late > 0, "late")
+              .when(F.col("planned_date") < F.col("last_fetch"), "overdue").otherwise("pending"))
+    return (plans.join(first, ["series_id", "period"], "left").join(fetched, "series_id", "left")
+            .select("series_id", "period", "planned_date", "published_on", late.alias("days_late"), status.alias("status")))

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ratelake.operators import curves, spreads
 from ratelake.operators.normalize import load_time_col
 from ratelake.plans.common import LOAD_TIME, inputs, lake_dir, lake_table
 from ratelake.plans.stored import stored_curve_points, stored_market
 
+#: Spreads that differ by less than this, in basis points, count as equal.
+FLAT_BP = 1e-6
+
 
 def curve_spread(spark: SparkSession, root: str, short: str = "2Y",
                  long: str = "10Y") -> DataFrame:
@@ -33,6 +38,17 @@ def rolling_zscore(spark: SparkSession, root: str) -> DataFrame:
     return spreads.rolling_zscore(s, "spread_bp", ["curve_type"])
 
 
+def swap_spread_zscore(spark: SparkSession, root: str, windows: Sequence[int] = (20, 60)) -> DataFrame:
+    """20- and 60-observation z-scores of every swap spread; none where the spread did not move."""
+    series = ["swap_curve", "tenor"]
+    scored = spreads.rolling_zscore(cross_spread(spark, root), "spread_bp", series, windows)
+    for n in windows:
+        last = Window.partitionBy(*series).orderBy("date").rowsBetween(-(n - 1), 0)
+        moved = F.max("spread_bp").over(last) - F.min("spread_bp").over(last) >= FLAT_BP
+        scored = scored.withColumn(f"z_score_{n}d", F.when(moved, F.col(f"z_score_{n}d")))
+    return scored.select("date", *series, "spread_bp", *[f"z_score_{n}d" for n in windows])
+
+
 def rolling_percentile(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
     """Trailing-year rank share of the default curve spread per curve."""
     s = spreads.curve_spread(stored_curve_points(spark, root))

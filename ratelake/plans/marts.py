@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratelake import schemas
+from ratelake.functions.parsing import coerce_date, coerce_numeric
 from ratelake.operators import models, quality, vintages
 from ratelake.operators.explore import sort_curve_rows
-from ratelake.plans.common import lake_dir
+from ratelake.operators.incremental import ingest_vintages
+from ratelake.plans.common import inputs, lake_dir
 from ratelake.plans.stored import stored_indicators, stored_market, stored_yields
 from ratelake.sources.lake import LakeTable
 
@@ -36,6 +38,21 @@ def revision_stats(spark: SparkSession, root: str) -> DataFrame:
     return vintages.revision_stats(stored_indicators(spark, root))
 
 
+def indicator_revision_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Every revision against the first print; rows fetched without a publication date don't count."""
+    releases, catalog = inputs(spark, root, "release_fetches", "series_catalog")
+    dated = releases.where(coerce_date("realtime_start").isNotNull())
+    return vintages.revision_sizes(ingest_vintages(dated, catalog))
+
+
+def late_publications(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each planned indicator period was published on time."""
+    schedule, releases = inputs(spark, root, "release_schedule", "release_fetches")
+    published = releases.select("series_id", coerce_date("date").alias("period"), "fetched_at",
+                                coerce_date("realtime_start").alias("published_on"), coerce_numeric("value").alias("value"))
+    return vintages.publication_delays(schedule, published.dropna(subset=["period", "published_on", "value"]))
+
+
 def close_vintages(spark: SparkSession, root: str) -> DataFrame:
     """Each stored release with the end of its validity."""
     closed = vintages.close_vintages(stored_indicators(spark, root))

@@ -117,6 +117,17 @@ def select_rows(spark: SparkSession, root: str,
     return explore.select_rows(reports, order, positions)
 
 
+def row_details(spark: SparkSession, root: str, position: int = 100) -> DataFrame:
+    """One picked position report as column and value pairs."""
+    return explore.row_details(select_rows(spark, root, [position]).drop("position"))
+
+
+def resample_columns(spark: SparkSession, root: str, period: str = "month", method: str = "mean") -> DataFrame:
+    """Long and short positions per trader category, resampled by report date in one pass."""
+    (reports,) = inputs(spark, root, "position_reports")
+    return rs.resample_columns(reports, "report_date", ["long_positions", "short_positions"], ["category"], period, method)
+
+
 def viewer_filter(swaps: DataFrame, days: tuple[str, str] | None = None,
                   curves: Sequence[str] | None = None,
                   rates: tuple[float, float] | None = None,

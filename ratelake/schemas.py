@@ -26,6 +26,7 @@ QUOTE_FETCHES = struct(
 RELEASE_FETCHES = struct(
     ("run_id", L), ("series_id", S), ("date", S), ("value", S), ("realtime_start", S),
     ("realtime_end", S), ("fetched_at", TS))
+RELEASE_SCHEDULE = struct(("series_id", S), ("period", DT), ("planned_date", DT), ("announced_at", TS))
 SWAP_QUOTES = struct(
     ("date", DT), ("tenor", S), ("rate", D), ("curve_type", S), ("quote_type", S),
     ("source", S), ("_loaded_at", TS))
@@ -45,6 +46,7 @@ INPUTS = {
     "series_catalog": SERIES_CATALOG,
     "quote_fetches": QUOTE_FETCHES,
     "release_fetches": RELEASE_FETCHES,
+    "release_schedule": RELEASE_SCHEDULE,
     "swap_quotes": SWAP_QUOTES,
     "position_reports": POSITION_REPORTS,
     "market_holidays": MARKET_HOLIDAYS,

@@ -158,7 +158,7 @@ def test_full_reload_of_yields_applies_corrections(spark, lake):
 
 
 def test_date_range_bounds_every_feed(spark, small, tmp_path):
-    lo, hi = dt.date(2020, 1, 1), dt.date(2022, 12, 31)
+    lo, hi = dt.date(2025, 6, 1), dt.date(2026, 3, 31)
     lake = str(tmp_path / "lake")
     rows = ingest.ingest_date_range(spark, small, lo, hi, lake=lake)
     once = _rows(rows)

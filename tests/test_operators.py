@@ -347,3 +347,42 @@ def test_panel_months_equal_point_in_time(spark, small):
         want = sorted(tuple(r) for r in vintages.point_in_time(raw, month_end).collect())
         assert got == want
     raw.unpersist()
+
+
+def test_revision_sizes(spark):
+    releases = spark.createDataFrame(
+        [("A", D(2024, 1, 1), D(2024, 2, 1), 100.0), ("A", D(2024, 1, 1), D(2024, 3, 1), 101.0),
+         ("A", D(2024, 1, 1), D(2024, 4, 1), 99.5), ("B", D(2024, 1, 1), D(2024, 2, 1), 1.0)],
+        "series_id string, observation_date date, realtime_start date, value double")
+    rows = vintages.revision_sizes(releases).orderBy("realtime_start").collect()
+    assert [(r["series_id"], r["first_value"], r["revision"], r["mean_abs_revision"]) for r in rows] == \
+        [("A", 100.0, 1.0, 0.75), ("A", 100.0, -0.5, 0.75)]
+
+
+def test_publication_delays(spark):
+    old, new = TS(2024, 1, 1), TS(2024, 1, 9)
+    schedule = spark.createDataFrame(
+        [("A", D(2024, 1, 1), D(2024, 2, 1), old), ("A", D(2024, 1, 1), D(2024, 2, 5), new),
+         ("A", D(2024, 2, 1), D(2024, 3, 1), old), ("A", D(2024, 3, 1), D(2024, 4, 1), old),
+         ("A", D(2024, 4, 1), D(2024, 6, 1), old), ("A", D(2024, 5, 1), D(2024, 6, 1), old),
+         ("A", D(2024, 5, 1), None, new), ("B", D(2024, 1, 1), D(2024, 2, 1), old)], schemas.RELEASE_SCHEDULE)
+    published = spark.createDataFrame(
+        [("A", D(2024, 1, 1), D(2024, 2, 4), TS(2024, 5, 1)), ("A", D(2024, 2, 1), D(2024, 3, 3), TS(2024, 5, 1))],
+        "series_id string, period date, published_on date, fetched_at timestamp_ntz")
+    rows = vintages.publication_delays(schedule, published).orderBy("series_id", "period").collect()
+    assert [(r["series_id"], r["days_late"], r["status"]) for r in rows] == [
+        ("A", -1, "on_time"), ("A", 2, "late"), ("A", None, "overdue"), ("A", None, "pending"), ("B", None, "pending")]
+
+
+def test_resample_columns_keep_values_beside_a_missing_one(spark):
+    df = spark.createDataFrame([(D(2024, 1, 2), "X", 1, None), (D(2024, 1, 9), "X", 3, 8)],
+                               "day date, kind string, a long, b long")
+    rows = rs.resample_columns(df, "day", ["a", "b"], ["kind"], "month", "mean").collect()
+    assert [tuple(r) for r in rows] == [(D(2024, 1, 31), "X", 2.0, 8.0)]
+
+
+def test_row_details(spark):
+    row = spark.createDataFrame([(" Ab ", D(2024, 1, 2), TS(2024, 1, 2, 3, 4, 5), None)],
+                                "a string, b date, c timestamp_ntz, d long")
+    assert [tuple(r) for r in explore.row_details(row).collect()] == [
+        ("a", " Ab "), ("b", "2024-01-02"), ("c", "2024-01-02 03:04:05.000000"), ("d", None)]
