@@ -9,6 +9,7 @@ members. Candidates are confirmed on their full shingle sets.
 from __future__ import annotations
 
 import hashlib
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -129,7 +130,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, most_rounds: int = 5) -> DataFrame:
+def near_duplicates(docs: DataFrame) -> DataFrame:
     """n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
 
     Documents with equal sets are one class from the start. The first round joins each bucket's
@@ -148,7 +149,7 @@ def near_duplicates(docs: DataFrame, most_rounds: int = 5) -> DataFrame:
     members = stored(buckets.join(shared.select("band", "centre"), "band"), "minhash")
     sets = stored(_full_sets(docs, classes.join(members.select("id").distinct(), "id", "left_semi")), "minhash")
     links, names, offered = None, None, members.select("centre", "id")
-    for turn in range(most_rounds):
+    for turn in count():  # ends, since every round but the last joins components
         pairs = offered.where("centre != id").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b"))
         found = stored(_confirmed(pairs.distinct(), sets), "minhash")
         if found.isEmpty():
