@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -74,3 +74,24 @@ def not_null_failures(df: DataFrame, column: str) -> DataFrame:
 def accepted_values_failures(df: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
     """Failing rows of an accepted-values test; NULL passes."""
     return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(accepted)))
+
+
+def missing_business_days(rows: DataFrame, catalog: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Weekdays without a row between a series' first and last date, holidays aside.
+
+    ``rows`` holds one row per (series_id, date), ``catalog`` each series' frequency, ``holidays``
+    the closed days (holiday_date). A weekly series misses a day only if the whole week from Monday
+    to Sunday has no row. Gaps come from neighbouring dates, so only missing days are generated.
+    """
+    following = F.lead("date").over(Window.partitionBy("series_id").orderBy("date"))
+    gaps = (rows.select("series_id", F.col("date").alias("previous_date"), following.alias("next_date"))
+            .where(F.datediff("next_date", "previous_date") > 1))
+    days = gaps.select("series_id", "previous_date", "next_date", F.explode(F.sequence(
+        F.date_add("previous_date", 1), F.date_sub("next_date", 1))).alias("missing_date"))
+    monday = F.trunc("missing_date", "week")
+    week_has_row = (F.col("previous_date") >= monday) | (F.col("next_date") < F.date_add(monday, 7))
+    closed = holidays.select(F.col("holiday_date").alias("missing_date"))
+    return (days.where(F.weekday("missing_date") < 5).join(closed, "missing_date", "left_anti")
+            .join(catalog.select("series_id", "frequency"), "series_id", "left")
+            .where(~(F.col("frequency").eqNullSafe("WEEKLY") & week_has_row))
+            .select("series_id", "missing_date", "previous_date", "next_date"))

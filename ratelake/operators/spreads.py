@@ -110,21 +110,21 @@ STANDARD_SPREADS = [
 
 
 def standard_spreads(points: DataFrame, curve: str = "CMT") -> DataFrame:
-    """Standard curve and butterfly spreads of one curve with z-scores and percentile."""
-    pts = points.where(F.col("curve_type") == F.lit(curve))
-    parts = []
+    """Standard curve and butterfly spreads of one curve with z-scores and percentile.
+
+    One aggregate gathers all tenors of a date; each date then gives a row per spread whose legs exist.
+    """
+    tenors = sorted({t for _, legs in STANDARD_SPREADS for t in legs})
+    wide = (points.where((F.col("curve_type") == F.lit(curve)) & F.col("tenor").isin(tenors))
+            .groupBy("date").agg(*[F.max(F.when(F.col("tenor") == t, F.col("yield"))).alias(t) for t in tenors]))
+    found = []
     for name, legs in STANDARD_SPREADS:
-        if len(legs) == 2:
-            s = curve_spread(pts, *legs).withColumnRenamed("spread_bp", "spread_value")
-        else:
-            s = butterfly_spread(pts, *legs).withColumnRenamed("butterfly_bp", "spread_value")
-        parts.append(s.select("date", F.lit(name).alias("spread_type"),
-                              F.lit(legs[0]).alias("tenor_1"), F.lit(legs[1]).alias("tenor_2"),
-                              F.lit(legs[2] if len(legs) > 2 else None).cast("string")
-                              .alias("tenor_3"), "spread_value"))
-    spreads = parts[0]
-    for p in parts[1:]:
-        spreads = spreads.unionByName(p)
+        first, *belly, last = map(F.col, legs)
+        value = (2 * belly[0] - first - last) * BP if belly else (last - first) * BP
+        labels = [F.lit(t).cast("string").alias(f"tenor_{i + 1}") for i, t in enumerate((*legs, None)[:3])]
+        found.append(F.struct(F.lit(name).alias("spread_type"), *labels, value.alias("spread_value")))
+    spreads = (wide.select("date", F.explode(F.array(*found)).alias("s")).select("date", "s.*")
+               .where(F.col("spread_value").isNotNull()))
     spreads = rolling_zscore(spreads, "spread_value", ["spread_type"])
     return rolling_percentile(spreads, "spread_value", ["spread_type"])
 

@@ -14,6 +14,7 @@ from ratelake.operators.explore import sort_curve_rows
 from ratelake.operators.incremental import ingest_vintages
 from ratelake.plans.common import inputs, lake_dir
 from ratelake.plans.stored import stored_indicators, stored_market, stored_yields
+from ratelake.sources.inputs import active_series_catalog
 from ratelake.sources.lake import LakeTable
 
 
@@ -53,6 +54,13 @@ def late_publications(spark: SparkSession, root: str) -> DataFrame:
     return vintages.publication_delays(schedule, published.dropna(subset=["period", "published_on", "value"]))
 
 
+def fetch_gap_report(spark: SparkSession, root: str, market: str = "US") -> DataFrame:
+    """Business days on which a stored market series has no value between its first and last date."""
+    catalog, holidays = inputs(spark, root, "series_catalog", "market_holidays")
+    return quality.missing_business_days(stored_market(spark, root), active_series_catalog(catalog, "market"),
+                                         holidays.where(F.col("market") == F.lit(market)))
+
+
 def close_vintages(spark: SparkSession, root: str) -> DataFrame:
     """Each stored release with the end of its validity."""
     closed = vintages.close_vintages(stored_indicators(spark, root))

@@ -683,3 +683,18 @@ SELECT date, spread_type, tenor_1, tenor_2, tenor_3, spread_value,
          AS percentile_1y,
        {LOAD_TS} AS _loaded_at
 FROM w"""
+
+MISSING_BUSINESS_DAYS = _with(LATEST_CATALOG, MARKET) + """,
+span AS (SELECT series_id, min(date) AS a, max(date) AS b FROM market GROUP BY series_id),
+days AS (SELECT series_id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+filled AS (
+  SELECT d.series_id, d.day, m.date,
+         max(m.date) OVER (PARTITION BY d.series_id ORDER BY d.day) AS previous_date,
+         min(m.date) OVER (PARTITION BY d.series_id ORDER BY d.day DESC) AS next_date,
+         count(m.date) OVER (PARTITION BY d.series_id, date_trunc('week', d.day)) AS in_week
+  FROM days d LEFT JOIN market m ON m.series_id = d.series_id AND m.date = d.day)
+SELECT f.series_id, f.day AS missing_date, f.previous_date, f.next_date
+FROM filled f JOIN mcat c USING (series_id)
+WHERE f.date IS NULL AND isodow(f.day) <= 5
+  AND NOT EXISTS (SELECT 1 FROM market_holidays h WHERE h.market = 'US' AND h.holiday_date = f.day)
+  AND NOT (c.frequency IS NOT DISTINCT FROM 'WEEKLY' AND f.in_week > 0)"""
