@@ -2,8 +2,9 @@
 
 Every vector starts with neighbours from a few random orders and improves its list by looking at its
 neighbours' neighbours. An audit against brute force decides whether the graph is complete enough.
-The edges above the threshold give the components. Where lists are saturated, that is, in large
-groups, they are enlarged to the whole component, whose links are counted in blocks.
+Every link met on the way counts for the components, also where a full list has no room for it. While
+the audit fails, lists grow; if it never passes, all vectors of a label are compared. The links
+within a component are counted in blocks.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from ratelake.llm.common import stored
 from ratelake.llm.components import connected_components
 
 THRESHOLD = 0.98
-#: Neighbours that a vector's list holds, and the least cosine that lets one in.
+#: Neighbours that a vector's list holds at first, and the least cosine that lets one in.
 LIST_SIZE, REACH = 8, 0.9
 ORDERS, BITS, NEAR = 16, 24, 6
 BLOCK = 1024
@@ -72,18 +73,19 @@ def _first_edges(classes: DataFrame, seed: int) -> DataFrame:
     return laid.select("id", "group", "vector").mapInPandas(close, "a long, b long, cosine double")
 
 
-def _lists(edges: DataFrame) -> DataFrame:
-    """Each vector's best neighbours (a, b, cosine), from edges in either direction."""
+def _ranked(edges: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Each vector's neighbours (a, b, cosine, n) by falling cosine, from edges in either direction: the best ``size`` and all links."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
     best = Window.partitionBy("a").orderBy(F.desc("cosine"), F.xxhash64("a", "b"))
-    return both.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("n", F.row_number().over(best)).where(F.col("n") <= LIST_SIZE).drop("n")
+    return (both.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("n", F.row_number().over(best))
+            .where((F.col("n") <= size) | (F.col("cosine") >= threshold)))
 
 
 def _refined(lists: DataFrame, classes: DataFrame) -> DataFrame:
     """Edges from each vector to its neighbours' neighbours."""
     vectors = classes.select("id", "vector")
     offers = (lists.join(vectors.withColumnRenamed("id", "b"), "b").groupBy("a")
-              .agg(F.collect_list(F.struct("b", "vector")).alias("offers")))  # LIST_SIZE at most
+              .agg(F.collect_list(F.struct("b", "vector")).alias("offers")))  # a list's size at most
     asked = lists.select(F.col("a").alias("asker"), F.col("b").alias("a"))
     asked = asked.join(vectors.select(F.col("id").alias("asker"), F.col("vector").alias("own")), "asker").join(offers, "a")
 
@@ -115,16 +117,41 @@ def _true_links(classes: DataFrame, count: int, threshold: float) -> DataFrame:
     return classes.select("id", "label", "vector").mapInPandas(compare, "a long, b long")
 
 
+def _block_pairs(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` once for each pair of blocks (low, high) that their own ``block`` is part of; groups are cut into blocks of ``BLOCK``."""
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    return (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+
+def _all_joined(classes: DataFrame, threshold: float) -> DataFrame:
+    """Edges (a, b) that join what links join, by comparing all vectors of each label.
+
+    A task compares two blocks and returns one edge for each linked vector, never all links.
+    """
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        rows, block, ids = unit_rows(frame["vector"]), frame["block"].to_numpy(), frame["id"].to_numpy()
+        left, right = np.flatnonzero(block == frame["low"].iloc[0]), np.flatnonzero(block == frame["high"].iloc[0])
+        linked = rows[left] @ rows[right].T >= threshold
+        own, last = np.arange(len(left)), None
+        while last is None or (own != last).any():  # the smallest name spreads along links
+            last, there = own, np.where(linked, own[:, None], len(left)).min(axis=0, initial=len(left))
+            own = np.minimum(own, np.where(linked, there, len(left)).min(axis=1, initial=len(left)))
+        hit = there < len(left)
+        ends = np.concatenate([ids[left], ids[right][hit]])
+        return pd.DataFrame({"a": ids[left][np.concatenate([own, there[hit]])], "b": ends}).query("a != b")
+
+    return (_block_pairs(classes.select("label", "id", "vector"), "label").select("label", "low", "high", "id", "block", "vector")
+            .groupBy("label", "low", "high").applyInPandas(compare, "a long, b long"))
+
+
 def _counted(members: DataFrame, threshold: float) -> DataFrame:
     """(id, n): the vectors linked with each one, copies included, by comparing each component in blocks.
 
-    A component of m vectors is cut into blocks of ``BLOCK``. A task compares two blocks and returns
-    one number for each vector, never pairs.
+    A task compares two blocks and returns one number for each vector, never pairs.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    spread = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         rows, block = unit_rows(frame["vector"]), frame["block"].to_numpy()
@@ -139,7 +166,7 @@ def _counted(members: DataFrame, threshold: float) -> DataFrame:
             n[right] = copies[left] @ linked
         return pd.DataFrame({"id": frame["id"], "n": n})
 
-    return (spread.select("component", "low", "high", "id", "block", "copies", "vector").groupBy("component", "low", "high")
+    return (_block_pairs(members, "component").select("component", "low", "high", "id", "block", "copies", "vector").groupBy("component", "low", "high")
             .applyInPandas(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")))
 
 
@@ -162,18 +189,24 @@ def link_vectors(table: DataFrame, threshold: float = THRESHOLD, least_recall: f
                                                           F.any_value("label").alias("label"), F.any_value("vector").alias("vector"))
                      .withColumn("id", F.monotonically_increasing_id()), "vectors")
     truth = stored(_true_links(classes, AUDITED, threshold), "vectors")
-    edges = _first_edges(classes, seed=0)
+    edges, links, size = _first_edges(classes, seed=0), None, LIST_SIZE
     for turn in range(most_rounds):
-        lists = stored(_lists(edges), "vectors")
-        improved = stored(_lists(lists.unionByName(_refined(lists, classes))), "vectors")
-        names = stored(connected_components(improved.where(F.col("cosine") >= threshold)), "vectors")
+        met = stored(_ranked(edges, size, threshold), "vectors")
+        lists = met.where(F.col("n") <= size).drop("n")
+        improved = stored(_ranked(lists.unionByName(_refined(lists, classes)), size, threshold), "vectors")
+        new = met.unionByName(improved).where((F.col("cosine") >= threshold) & (F.col("a") < F.col("b"))).select("a", "b")
+        links = new if links is None else links.unionByName(new)
+        names = stored(connected_components(links), "vectors")
         # A link is found if both ends are in one component: its links are counted exactly later.
         ends = truth.join(names.select(F.col("id").alias("a"), F.col("component").alias("x")), "a", "left").join(
             names.select(F.col("id").alias("b"), F.col("component").alias("y")), "b", "left")
         found, total = ends.agg(F.count(F.when(F.col("x") == F.col("y"), 1)), F.count("*")).first()
         if found >= least_recall * total:
             break
-        edges = improved.unionByName(_first_edges(classes, seed=turn + 1))
+        edges = improved.where(F.col("n") <= size).drop("n").unionByName(_first_edges(classes, seed=turn + 1))
+        size *= 2
+    else:
+        names = stored(connected_components(_all_joined(classes, threshold)), "vectors")
     members = classes.join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
     lowest = members.groupBy("component").agg(F.min("vec_id").alias("component_id"), F.count("*").alias("size"))
     members = members.join(lowest, "component")

@@ -36,6 +36,30 @@ def test_links_equal_brute_force(spark, rows):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(400, 407))
 
 
+def families(spark):
+    """Two families of 12 vectors: cosines of about 0.999 within a family and 0.985 across."""
+    rng = np.random.default_rng(1)
+    base, off = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+    vectors = [base + side * 0.08 * off + rng.normal(size=32) * 0.0055 for side in (-1, 1) for _ in range(12)]
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1)[:, None]
+    cosines = unit @ unit.T
+    assert cosines.min() >= 0.981 and cosines[:12, :12].min() > cosines[:12, 12:].max()
+    return spark.createDataFrame([(i, v.tolist(), 0, 1, "x") for i, v in enumerate(vectors)], SCHEMA)
+
+
+def test_links_beyond_full_lists_count(spark):
+    got = neighbours.link_vectors(families(spark)).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(23, 0)}
+
+
+def test_all_vectors_are_compared_when_the_search_fails(spark, monkeypatch):
+    search = neighbours._first_edges
+    monkeypatch.setattr(neighbours, "_first_edges", lambda classes, seed: search(classes, seed).limit(0))
+    monkeypatch.setattr(neighbours, "BLOCK", 7)
+    got = neighbours.link_vectors(families(spark), most_rounds=1).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(23, 0)}
+
+
 def test_top_products_equal_brute_force(spark, rows):
     got = topk.top_products(spark.createDataFrame([*rows, (None, rows[0][1], 1, 1, "x")], SCHEMA).repartition(3)).collect()
     usable = [r for r in rows if r[1] is not None and all(x is not None and np.isfinite(x) for x in r[1])]
