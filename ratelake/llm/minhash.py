@@ -3,7 +3,8 @@
 One hash of each shingle fills all bins of a signature; empty bins borrow from others by a fixed
 random walk (optimal densification). Bands of bins form buckets. Each bucket offers star-shaped
 candidate edges, from one centre to its members, so that a bucket costs as many pairs as it has
-members. Candidates are confirmed on their full shingle sets.
+members. Candidates are confirmed on their full shingle sets. What a bucket still holds apart after
+that is compared in full, in blocks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import hashlib
 from itertools import count
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ BANDS, ROWS = 40, 5
 PERCENT = 75
 #: Centres that a bucket gets in each round after the first.
 CENTRES = 3
+#: Members of a bucket that are compared at once with as many others.
+BLOCK = 256
 CACHE_SIZE = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -130,12 +134,73 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
+def _named(members: DataFrame, names: DataFrame | None) -> DataFrame:
+    """band, id and component of the buckets' members; one without links is its own component."""
+    if names is None:
+        return members.select("band", "id", F.col("id").alias("component"))
+    return members.select("band", "id").join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _links_across(frame: pd.DataFrame) -> pd.DataFrame:
+    """Edges (a, b) that join the components linked between the blocks ``low`` and ``high`` of a bucket."""
+    ids, block, sizes = frame["id"].to_numpy(), frame["block"].to_numpy(), frame["shingles"].map(len).to_numpy()
+    names = np.unique(frame["component"], return_inverse=True)[1]
+    words, codes = np.unique(np.concatenate(frame["shingles"].tolist()), return_inverse=True)
+    owner, alive = np.repeat(np.arange(len(ids)), sizes), np.ones(len(ids), bool)
+    while alive.any():  # a link needs this share of a member's own set in other components
+        first, last = np.full(len(words), len(ids)), np.full(len(words), -1)
+        np.minimum.at(first, codes, names[owner])
+        np.maximum.at(last, codes, names[owner])
+        shared = np.bincount(owner, (first != last)[codes], len(ids))
+        able = alive & (100 * shared >= PERCENT * sizes)
+        if (able == alive).all():
+            break
+        alive, codes, owner = able, codes[able[owner]], owner[able[owner]]
+    left, right = np.flatnonzero(alive & (block == frame["low"].iloc[0])), np.flatnonzero(alive & (block == frame["high"].iloc[0]))
+    found = []
+    if len(left) and len(right):
+        ends = np.searchsorted(owner, np.arange(len(ids) + 1))
+        others = codes[np.isin(owner, right)]
+        starts = np.cumsum([0, *sizes[right][:-1]])
+        own = np.zeros(len(words), bool)
+        for i in left:
+            mine = codes[ends[i]:ends[i + 1]]
+            own[mine] = True
+            common = np.add.reduceat(own[others], starts, dtype=np.int64)
+            own[mine] = False
+            hit = right[(100 * common >= PERCENT * (sizes[i] + sizes[right] - common)) & (names[right] != names[i])]
+            joined, at = np.unique(names[hit], return_index=True)
+            found += [(ids[i], ids[j]) for j in hit[at]]
+            names[np.isin(names, joined)] = names[i]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
+def _joined_in_full(named: DataFrame, sets: DataFrame) -> DataFrame:
+    """Edges (a, b) that join all linked components within buckets, by comparing the members of different ones.
+
+    The members of a bucket's largest component aren't compared with each other. Buckets of two were
+    compared by their centre, and of buckets with the same members one is enough.
+    """
+    parts = named.groupBy("band", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark"))
+    open_ = (parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.bit_xor("mark").alias("mark"))
+             .where("n > 2 and n > main.n").dropDuplicates(["n", "mark"])
+             .select("band", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("few"),
+                     F.ceil(F.col("main.n") / BLOCK).cast("int").alias("many")))
+    inner, at = F.col("component") == F.col("main"), F.xxhash64("id")
+    block = F.when(inner, F.col("few") + F.pmod(at, "many")).otherwise(F.pmod(at, "few")).cast("int")
+    last = F.when(inner, F.col("few") - 1).otherwise(F.col("few") + F.col("many") - 1)
+    pairs = (named.join(open_, "band").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+             .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "component", "block"))
+    return pairs.join(sets, "id").groupBy("band", "low", "high").applyInPandas(_links_across, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
 
     Documents with equal sets are one class from the start. The first round joins each bucket's
     members to its smallest class. While a bucket still holds several components, further rounds
-    draw other centres for it, until a round finds no new link. component_id is the smallest doc_id
+    draw other centres for it, until a round finds no new link. Then the members of such a bucket's
+    different components are all compared. component_id is the smallest doc_id
     of a component; a text without words is linked with nothing and is its own component. Rows with
     equal doc_id are judged by their own text. A null doc_id takes part, and is kept only where no
     row of its component has an id. Other columns are not read.
@@ -157,12 +222,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         names = stored(connected_components(links), "minhash")
         # Buckets that still hold several components get other centres, for members of other components.
-        named = members.select("band", "id").join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        named = _named(members, names)
         draws = [F.min(F.struct(F.xxhash64("id", "band", F.lit(CENTRES * turn + k)).alias("draw"), "id", "component")) for k in range(CENTRES)]
         mixed_up = (named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.array(*draws).alias("new"))
                     .where("x != y").select("band", F.explode("new").alias("new"))
                     .select("band", F.col("new.id").alias("centre"), F.col("new.component").alias("own")))
         offered = named.join(mixed_up, "band").where("component != own").select("centre", "id")
+    found = stored(_joined_in_full(_named(members, names), sets), "minhash")
+    if not found.isEmpty():
+        names = stored(connected_components(found if links is None else links.unionByName(found)), "minhash")
     own = classes.select("id", "digest", F.col("doc_id").alias("first_id"))
     if names is None:
         grouped = own.withColumn("component_id", F.col("first_id"))
