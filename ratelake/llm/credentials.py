@@ -2,8 +2,9 @@
 
 Three fixed patterns give the base spans. The credentials that they label train one probabilistic
 automaton per kind: a prefix tree of character classes whose states are merged while their outgoing
-frequencies are statistically compatible. Every other long token is then scored by its likelihood
-under these automata against that of plain words.
+frequencies are statistically compatible. Another automaton learns from the corpus's ordinary long
+tokens. Every other long token is then scored by the ratio of its likelihoods under both; labelled
+credentials that took no part in learning set the limit.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ CLASSES = str.maketrans({**{c: "9" for c in "0123456789"}, **{c: "f" for c in "a
 END = "$"
 #: Longer credentials are found like others, but automata don't learn from them.
 LONGEST_SAMPLE = 128
+#: The limit where no labelled credentials are left to set it, and the share of them that may miss it.
+USUAL_LEAST, MISSED = 0.35, 0.02
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -127,10 +131,30 @@ def shape(token: str) -> str:
     return token.translate(CLASSES)
 
 
-def infer_formats(docs: DataFrame, most: int = 2000) -> list[Automaton]:
-    """One automaton per kind of credential, from at most ``most`` labelled credentials of each kind.
+@dataclass
+class Formats:
+    """``automata``: one per kind of credential; ``ordinary``: that of other long tokens; ``least``: the score of a credential."""
 
-    The sample is chosen by a hash of the credential, so equal tables give equal automata. An empty
+    automata: list[Automaton]
+    ordinary: Automaton | None = None
+    least: float = USUAL_LEAST
+
+
+def is_mixed(token: str) -> bool:
+    """Whether a token has both letters and digits."""
+    return any(map(str.isdigit, token)) and any(map(str.isalpha, token))
+
+
+def unlabelled_runs(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """(start, end) of the long tokens outside ``spans`` that have both letters and digits."""
+    return [m.span() for m in RUN.finditer(text) if is_mixed(m[0]) and all(m.end() <= a or b <= m.start() for a, b, _ in spans)]
+
+
+def infer_formats(docs: DataFrame, most: int = 2000) -> Formats:
+    """One automaton per kind of credential, from at most ``most`` labelled credentials of each kind, and one of ordinary tokens.
+
+    Every fifth credential is held out to set the limit. Unlabelled tokens that look like the
+    labelled ones don't count as ordinary. The sample is chosen by a hash of the credential, so equal tables give equal automata. An empty
     table, or one without credentials, gives no automaton.
     """
 
@@ -138,7 +162,9 @@ def infer_formats(docs: DataFrame, most: int = 2000) -> list[Automaton]:
         def step(batch):
             found = []
             for text in batch.column("text").to_pylist():
-                for a, b, kind in base_spans(text or ""):
+                spans = base_spans(text or "")
+                found += [("format", shape(text[a:b])) for a, b in unlabelled_runs(text or "", spans) if b - a <= LONGEST_SAMPLE]
+                for a, b, kind in spans:
                     value = ASSIGN.match(text, a)[2] if kind == "assign" else text[a:b]
                     if len(value) <= LONGEST_SAMPLE:
                         found.append((kind, shape(value)))
@@ -146,31 +172,32 @@ def infer_formats(docs: DataFrame, most: int = 2000) -> list[Automaton]:
         return step
 
     forms = stored(map_slices(docs.select("text"), start, "kind string, form string").groupBy("kind", "form").count(), "formats")
-    automata = []
-    for kind in KINDS[:3]:
-        rows = forms.where(F.col("kind") == kind).orderBy(F.xxhash64("form"), "form").limit(most).collect()
-        if rows:
-            automata.append(Automaton(Counter({r["form"]: r["count"] for r in rows})))
-    return automata
+    samples = {kind: forms.where(F.col("kind") == kind).orderBy(F.xxhash64("form"), "form").limit(most).collect() for kind in KINDS}
+    automata = [Automaton(Counter({r["form"]: r["count"] for i, r in enumerate(samples[kind]) if i % 5 < 4}))
+                for kind in KINDS[:3] if samples[kind]]
+    plain = Counter({r["form"]: r["count"] for r in samples["format"] if form_score(r["form"], automata) < 0})
+    ordinary = Automaton(plain) if plain else None
+    held = sorted(form_score(r["form"], automata, ordinary) for kind in KINDS[:3] for r in samples[kind][4::5] if len(r["form"]) >= 20)
+    return Formats(automata, ordinary, max(held[int(MISSED * len(held))], 0.0) if held else USUAL_LEAST)
+
 
+def form_score(form: str, automata: list[Automaton], ordinary: Automaton | None = None) -> float:
+    """Log-likelihood per character under the best automaton, above that of an ordinary token or of evenly drawn classes."""
+    # What ordinary tokens haven't shown yet is unusual, but not out of the question.
+    usual = ordinary.log_likelihood(form, unseen=-4.0) if ordinary else -math.log(4) * len(form)
+    return (max((a.log_likelihood(form) for a in automata), default=-math.inf) - usual) / len(form)
 
-def format_score(token: str, automata: list[Automaton]) -> float:
-    """Log-likelihood per character under the best automaton, above that of evenly drawn classes."""
-    form = shape(token)
-    return max((a.log_likelihood(form) for a in automata), default=-math.inf) / len(form) + math.log(4)
 
+def format_score(token: str, automata: list[Automaton], ordinary: Automaton | None = None) -> float:
+    """``form_score`` of a token's character classes."""
+    return form_score(shape(token), automata, ordinary)
 
-def all_spans(text: str, automata: list[Automaton], least: float = 0.35) -> list[tuple[int, int, str]]:
+
+def all_spans(text: str, formats: Formats) -> list[tuple[int, int, str]]:
     """The base spans, and tokens outside them that mix letters and digits in a learned format."""
     spans = base_spans(text)
-    taken, added = [(a, b) for a, b, _ in spans], []
-    for run in RUN.finditer(text):
-        a, b = run.span()
-        token = run[0]
-        if token.isalpha() or not any(map(str.isdigit, token)) or not any(map(str.isalpha, token)):
-            continue
-        if all(b <= x or y <= a for x, y in taken) and format_score(token, automata) >= least:
-            added.append((a, b, "format"))
+    added = [(a, b, "format") for a, b in unlabelled_runs(text, spans)
+             if format_score(text[a:b], formats.automata, formats.ordinary) >= formats.least]
     return sorted(spans + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -178,7 +205,7 @@ def _joined(spans: list[tuple[int, int, str]]) -> str:
     return ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
 
 
-def find_secrets(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
+def find_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
     """The secrets of every row: counts of the base kinds, a digest of the base spans, and all spans.
 
     ``spans`` reads ``kind:start:end`` by start, in code points, end exclusive. A null or empty text
@@ -187,7 +214,7 @@ def find_secrets(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
 
     def start():
         def step(batch):
-            rows = [all_spans(text or "", automata) for text in batch.column("text").to_pylist()]
+            rows = [all_spans(text or "", formats) for text in batch.column("text").to_pylist()]
             base = [[s for s in row if s[2] != "format"] for row in rows]
             counts = {f"n_{k}": [sum(s[2] == k for s in row) for row in base] for k in KINDS[:3]}
             digests = [hashlib.sha256(_joined(row).encode()).hexdigest() for row in base]
@@ -198,25 +225,25 @@ def find_secrets(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
                       "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 
-def redact(text: str | None, automata: list[Automaton], mark: str = "[secret]") -> str | None:
+def redact(text: str | None, formats: Formats, mark: str = "[secret]") -> str | None:
     """The text with every found span replaced; overlapping spans are replaced as one."""
     if not text:
         return text
     parts, at = [], 0
-    for a, b, _ in all_spans(text, automata):
+    for a, b, _ in all_spans(text, formats):
         if a >= at:
             parts += [text[at:a], mark]
         at = max(at, b)
     return "".join([*parts, text[at:]]) if parts else text
 
 
-def redact_secrets(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
+def redact_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
     """``docs`` with secrets replaced in ``text``; ``n_chars``, where present, follows the new text."""
 
     def start():
         def step(batch):
             columns = {name: batch.column(name) for name in batch.schema.names}
-            columns["text"] = [redact(text, automata) for text in batch.column("text").to_pylist()]
+            columns["text"] = [redact(text, formats) for text in batch.column("text").to_pylist()]
             return columns
         return step
 
