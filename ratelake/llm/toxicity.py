@@ -24,11 +24,17 @@ from ratelake.llm.common import filter_slices, map_slices
 THRESHOLD = 0.3
 #: Closed word classes of the languages that the grammar knows (English, French, German, Spanish).
 THREATS = "kill hurt destroy beat burn shoot stab tuer frapper brûler töten schlagen umbringen matar golpear quemar".split()
-TARGETS = "you your he she him her they them tu toi vous ton votre ils du dich dir ihr euch sie tú ti usted ustedes ellos".split()
+TARGETS = "you he she him her they them tu te toi vous ils du dich dir ihr euch sie tú ti usted ustedes ellos".split()
+POSSESSIVES = "your ton votre".split()
+#: A speaker, a word for the future, and words that say both.
+SPEAKERS = "i i'm we we're je nous ich wir yo nosotros".split()
+FUTURE = "will gonna going allons werden vamos".split()
+VOWS = "i'll we'll vais werde voy".split()
 NEGATIONS = "not no never isn't aren't don't without pas jamais sans nicht kein keine nie ohne nunca sin".split()
 REPORTS = "said says called wrote quoted claimed dit appelé écrit sagte nannte schrieb dijo llamó escribió".split()
 TAGS = {**dict.fromkeys(THREATS, "threat"), **dict.fromkeys(TARGETS, "target"),
-        **dict.fromkeys(NEGATIONS, "negation"), **dict.fromkeys(REPORTS, "report")}
+        **dict.fromkeys(POSSESSIVES, "owner"), **dict.fromkeys(SPEAKERS, "speaker"), **dict.fromkeys(FUTURE, "future"),
+        **dict.fromkeys(VOWS, "vow"), **dict.fromkeys(NEGATIONS, "negation"), **dict.fromkeys(REPORTS, "report")}
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 LETTERS = re.compile(r"[^\W\d_]+")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
@@ -53,18 +59,23 @@ def compose(parts: list[Transducer], tags: list[str]) -> dict:
             for state in product(*[range(p.states) for p in parts]) for tag in tags}
 
 
-#: Insult; threat at a target; target; negation before an insult; reported speech before an insult.
-PARTS = [after("insult"), after("threat", "target"), after("target"), after("negation", "insult"), after("report", "insult")]
-GRAMMAR = compose(PARTS, ["insult", "threat", "target", "negation", "report"])
-#: Probability that a text with a clause of the pattern is toxic, before labels are seen.
-PRIORS = {"reported": 0.3, "negated": 0.3, "aimed": 0.9, "insult": 0.8, "threat": 0.5}
+#: "I will kill you": a vow, then a threat and a person in either order. A negation takes the vow back.
+VOWED = Transducer({(0, "speaker"): 1, (1, "future"): 2, (0, "vow"): 2, (1, "vow"): 2, (2, "negation"): 0,
+                    (2, "threat"): 3, (3, "target"): 5, (2, "target"): 4, (4, "threat"): 5, (4, "negation"): 0}, 6)
+#: Insult; threat at a target; target; negation before an insult; reported speech before an insult; vowed threat.
+PARTS = [after("insult"), Transducer({(0, "threat"): 1, (1, "target"): 2, (1, "owner"): 2}, 3),
+         Transducer({(0, "target"): 1, (0, "owner"): 1}, 2), after("negation", "insult"), after("report", "insult"), VOWED]
+GRAMMAR = compose(PARTS, ["insult", "threat", "target", "owner", "speaker", "future", "vow", "negation", "report"])
+#: Probability that a text with a clause of the pattern is toxic, before labels are seen. Negated and reported
+#: insults, and threat verbs as in "he beat them 3-1", are ordinary until labels say otherwise.
+PRIORS = {"reported": 0.05, "negated": 0.05, "aimed": 0.9, "insult": 0.8, "threat": 0.05, "vowed": 0.5}
 
 
 def pattern(state: tuple) -> str | None:
     """The pattern that a clause's final state stands for; None where nothing matched."""
-    insult, threat, target, negated, reported = state
+    insult, threat, target, negated, reported, vowed = state
     if not insult:
-        return "threat" if threat == 2 else None
+        return "vowed" if vowed == 5 else "threat" if threat == 2 else None
     return "reported" if reported == 2 else "negated" if negated == 2 else "aimed" if target else "insult"
 
 
@@ -80,10 +91,13 @@ class ToxicityModel:
         return ClauseMatcher(self.lexicon)
 
     def score(self, patterns: Counter) -> float:
-        """1 minus the product of the patterns' doubts: in logarithms, the weights of matched clauses add up."""
+        """1 minus the product of the patterns' doubts: in logarithms, the weights of matched clauses add up.
+
+        A pattern that doesn't mark a toxic text by itself doesn't do so by repetition: it counts once.
+        """
         doubt = 1 - self.base
         for name, count in patterns.items():
-            doubt *= (1 - self.weights[name]) ** count
+            doubt *= (1 - self.weights[name]) ** (count if self.weights[name] >= THRESHOLD else 1)
         return 1 - doubt
 
 
