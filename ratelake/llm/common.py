@@ -40,6 +40,30 @@ def map_slices(df: DataFrame, start: Callable, schema: StructType | str) -> Data
     return df.mapInArrow(run, schema)
 
 
+def gather_tasks(df: DataFrame, start: Callable, schema: StructType | str) -> DataFrame:
+    """Let Python code gather sums over all rows of a task, so that it sends on little.
+
+    ``start(send)`` runs once in each task and returns two functions: one takes a small slice of rows,
+    the other ends the task. Both may call ``send`` with a dict of output columns.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    arrow = to_arrow_schema(schema)
+
+    def run(batches):
+        sent: list = []
+        add, finish = start(lambda columns: sent.append(pa.RecordBatch.from_pydict(columns, schema=arrow)))
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                add(batch.slice(at, SLICE_ROWS))
+                yield from sent
+                sent.clear()
+        finish()
+        yield from sent
+
+    return df.mapInArrow(run, schema)
+
+
 def filter_slices(df: DataFrame, start: Callable) -> DataFrame:
     """Keep the rows for which Python code says so; every column passes through unchanged.
 

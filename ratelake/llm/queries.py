@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.llm import bpe, credentials, language, licenses, minhash, neighbours, packing, sharding, topk, toxicity
+from ratelake.llm import bpe, credentials, interactions, language, licenses, likelihood, minhash, neighbours, packing, sharding, topk, toxicity
 from ratelake.llm.common import fold
 
 
@@ -87,3 +87,14 @@ def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.digest_encodings(read(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document, learned from four of five folds."""
+    docs = read(spark, root, "documents")
+    return with_fold(likelihood.score_texts(docs, *likelihood.learn(docs.where(fold("doc_id", 5) != 1))), 5, 1)
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of applying them."""
+    return interactions.audit_filters(spark, f"{root}/documents.parquet", read(spark, root, "labels"))
