@@ -1,8 +1,8 @@
 """Filter interaction audit: what each text filter removes, in every order of applying them.
 
 Documents arrive as a stream of files. One filter drops copies of a text that has a smaller id
-elsewhere, which can't be known before all files are in. So a state per text keeps the smallest id
-seen. When a smaller one arrives, the earlier holder's filter mask is taken back from the counters
+elsewhere, which can't be known before all files are in. So a state keeps the smallest id
+seen of each text. When a smaller one arrives, the earlier holder's filter mask is taken back from the counters
 and counted again as a copy. The counters (documents per part, mask and labels) are small, and every
 filter order is worked out from them.
 """
@@ -10,11 +10,11 @@ filter order is worked out from them.
 from __future__ import annotations
 
 import hashlib
+import pickle
 import re
 from collections.abc import Iterator
 from itertools import permutations
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +32,15 @@ COPY = BITS["E"]
 MARKS = re.compile(rb"[#$%&*|]")
 CAPITALS = bytes(range(65, 91))
 FILES_PER_BATCH = 64
+#: Groups of texts for each shuffle partition. One state for each text would cost a call for each.
+GROUPS = 16
 #: Distinct texts that a task gathers before it hands them on.
 GATHERED = 200_000
 
 #: How many documents share a text's digest, an id, and all that is counted. ``later``: copies of a smaller id, without their own.
 HOLDERS = "digest binary, doc_id long, part string, mask int, quality int, toxic int, later boolean, n long"
 CHANGES = "part string, mask int, quality int, toxic int, change long"
-STATE = "doc_id long, parts array<string>, masks array<int>, qualities array<int>, toxics array<int>, counts array<long>"
+STATE = "texts binary"
 
 
 def own_mask(text: bytes) -> int:
@@ -93,11 +95,11 @@ def _gathered(rows: DataFrame) -> DataFrame:
 
 
 def _updated(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counters from new rows of one text; the state holds its smallest id and what that id was counted as."""
-    low, held = None, {}
-    if state.exists:
-        low, *columns = state.get
-        held = dict(zip(zip(*columns[:4]), columns[4]))
+    """Changes to the counters from new rows of one group of texts.
+
+    The state holds each text's smallest id, and what the documents with that id were counted as.
+    """
+    texts: dict[bytes, tuple[int, dict]] = pickle.loads(state.get[0]) if state.exists else {}
     changes: dict[tuple, int] = {}
 
     def count(cell: tuple, n: int, copy: bool) -> None:
@@ -107,33 +109,35 @@ def _updated(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> I
     for frame in frames:
         ids = [None if missing else int(i) for i, missing in zip(frame["doc_id"], frame["doc_id"].isna())]
         cells = zip(frame["part"], frame["mask"].tolist(), frame["quality"].tolist(), frame["toxic"].tolist())
-        for doc_id, cell, later, n in zip(ids, cells, frame["later"].tolist(), frame["n"].tolist()):
+        for digest, doc_id, cell, later, n in zip(frame["digest"], ids, cells, frame["later"].tolist(), frame["n"].tolist()):
+            low, held = texts.get(digest, (None, {}))
             if doc_id is not None and (low is None or doc_id < low):
                 for old, m in held.items():  # no longer the first of their text
                     count(old, -m, False)
                     count(old, m, True)
-                low, held = doc_id, {}
+                low, held = texts[digest] = doc_id, {}
             first = not later and (doc_id is None or doc_id == low)
             count(cell, n, not first)
             if first and doc_id is not None:
                 held[cell] = held.get(cell, 0) + n
-    if low is not None:
-        state.update((low, *map(list, zip(*held)), list(held.values())))
-    rows = [(*cell, n) for cell, n in changes.items() if n]
-    yield pd.DataFrame(rows, columns=["part", "mask", "quality", "toxic", "change"])
+    state.update((pickle.dumps(texts),))
+    yield pd.DataFrame([(*cell, n) for cell, n in changes.items() if n], columns=["part", "mask", "quality", "toxic", "change"])
 
 
-def count_masks(stream: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+def count_masks(stream: DataFrame, labels: DataFrame, folder: str, groups: int | None = None) -> DataFrame:
     """Documents per part, mask, quality and toxic, once all files of ``stream`` (doc_id, text, lang) are processed.
 
     ``folder`` keeps the stream's checkpoint and the changes of each micro-batch. A run that was
-    stopped goes on where it was; a repeated micro-batch replaces its own changes.
+    stopped goes on where it was; a repeated micro-batch replaces its own changes. Texts are dealt to
+    ``groups`` states by their digest, by default in proportion to the shuffle partitions; a run that
+    goes on in a folder needs the number it began with.
     """
     spark = stream.sparkSession
+    groups = groups or GROUPS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     known = labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         *[F.coalesce(F.max((F.col(c) == 1).cast("int")), F.lit(0)).alias(c) for c in ("quality", "toxic")])
     marked = _masked(stream).join(known, "doc_id", "left").fillna(0, ["quality", "toxic"])
-    changes = _gathered(marked).groupBy("digest").applyInPandasWithState(
+    changes = _gathered(marked).withColumn("texts", F.pmod(F.xxhash64("digest"), F.lit(groups))).groupBy("texts").applyInPandasWithState(
         _updated, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
     cell = ["part", "mask", "quality", "toxic"]
 
@@ -148,16 +152,18 @@ def count_masks(stream: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
 
 def audit_orders(counts: DataFrame) -> DataFrame:
     """What each filter does at each step of every order, per part, from documents per part, mask and labels."""
-    steps = [F.struct(F.lit("".join(order)).alias("filter_order"), F.lit(k + 1).alias("step"), F.lit(order[k]).alias("filter"),
-                      F.lit(BITS[order[k]]).alias("bit"), F.lit(sum(BITS[f] for f in order[:k])).alias("before"))
-             for order in permutations("ABCDE") for k in range(5)]
-    cells = counts.withColumn("at", F.explode(F.array(*steps))).select("*", "at.*")
-    fails, earlier = F.col("mask").bitwiseAND(F.col("bit")) > 0, F.col("mask").bitwiseAND(F.col("before")) > 0
+    orders = F.split(F.lit(",".join(map("".join, permutations(BITS)))), ",")
+    failed = F.concat_ws("", *[F.when(F.col("mask").bitwiseAND(bit) > 0, name) for name, bit in BITS.items()])
+    cells = (counts.select("*", failed.alias("failed"), F.explode(orders).alias("filter_order"))
+             .select("*", F.explode(F.sequence(F.lit(1), F.lit(len(BITS)))).alias("step"))
+             .withColumn("filter", F.expr("substring(filter_order, step, 1)")))
+    fails = F.contains(F.col("failed"), F.col("filter"))
+    earlier = F.expr("translate(failed, left(filter_order, step - 1), '') != failed")
     removed = fails & ~earlier
     total = lambda which, name: F.sum(F.when(which, F.col("n")).otherwise(0)).alias(name)
     table = cells.groupBy("part", "filter_order", "step", "filter").agg(
         total(~fails & ~earlier, "kept"), total(removed, "removed"), total(fails & earlier, "redundant"),
-        total(F.col("mask") == F.col("bit"), "unique_fails"), total(removed & (F.col("quality") == 1), "good_lost"),
+        total(F.col("failed") == F.col("filter"), "unique_fails"), total(removed & (F.col("quality") == 1), "good_lost"),
         total(removed & (F.col("toxic") == 1), "toxic_lost"))
     shares = table.groupBy("part", "filter").agg(F.sum("removed").alias("shapley"))
     return table.join(shares, ["part", "filter"]).drop("filter")
@@ -173,5 +179,6 @@ def audit_filters(spark: SparkSession, path: str, labels: DataFrame, folder: str
     has a label if any row says 1. An empty table gives no rows. Other columns are not read.
     """
     schema = StructType([f for f in spark.read.parquet(path).schema if f.name in ("doc_id", "text", "lang")])
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    pattern = f"{path[:-1]}[{path[-1]}]"  # matches just the path; streams take a single file only as a pattern
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
     return audit_orders(count_masks(stream, labels, folder or new_run_dir(spark, "filter-audit")))
