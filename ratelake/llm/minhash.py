@@ -3,29 +3,31 @@
 One hash of each shingle fills all bins of a signature; empty bins borrow from others by a fixed
 random walk (optimal densification). Bands of bins form buckets. Each bucket offers star-shaped
 candidate edges, from one centre to its members, so that a bucket costs as many pairs as it has
-members. Candidates are confirmed on their full shingle sets. What a bucket still holds apart after
-that is compared in full, in blocks.
+members. Signatures rule out most candidates; the others are confirmed on their full shingle sets.
+
+Buckets can still hold several groups after that. Their members are compared exactly through an index
+of each one's rarest shingles: two similar sets must share one of these. A passage that many texts
+have in common is no rare shingle, so it brings none of them together.
 """
 
 from __future__ import annotations
 
 import hashlib
-from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.llm.common import map_slices, stored
+from ratelake.llm.common import gather_tasks, map_slices, stored
 from ratelake.llm.components import connected_components
 
 WORDS = 5
 BANDS, ROWS = 40, 5
 #: A link needs at least this share (in percent) of the union in common.
 PERCENT = 75
-#: Centres that a bucket gets in each round after the first.
-CENTRES = 3
+#: Cells that count shingles by hash, to tell rare ones from common ones.
+CELLS = 1 << 18
 #: Members of a bucket that are compared at once with as many others.
 BLOCK = 256
 CACHE_SIZE = 500_000
@@ -88,7 +90,7 @@ def band_keys(low: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, set size, digest of the whole set, and bucket keys of every row."""
+    """doc_id, set size, digest of the whole set, one byte of each signature bin, and bucket keys of every row."""
 
     def start():
         hashes = WordHashes()
@@ -96,12 +98,14 @@ def _signatures(docs: DataFrame) -> DataFrame:
         def step(batch):
             with np.errstate(over="ignore"):
                 sets = [shingle_set(t, hashes) for t in batch.column("text").to_pylist()]
-                keys = [band_keys(signature(s)) if len(s) else [] for s in sets]
-            return {"doc_id": batch.column("doc_id"), "n_shingles": list(map(len, sets)), "digest": _digests(sets), "bands": keys}
+                lows = [signature(s) if len(s) else s for s in sets]
+                keys = [band_keys(low) if len(low) else [] for low in lows]
+            return {"doc_id": batch.column("doc_id"), "n_shingles": list(map(len, sets)), "digest": _digests(sets),
+                    "sketch": [low.astype(np.uint8).tobytes() for low in lows], "bands": keys}
         return step
 
     return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), start,
-                      "doc_id long, n_shingles long, digest binary, bands array<long>")
+                      "doc_id long, n_shingles long, digest binary, sketch binary, bands array<long>")
 
 
 def _digests(sets: list[np.ndarray]) -> list[bytes]:
@@ -126,9 +130,32 @@ def _full_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return classes.select("id", "digest").join(sets, "digest").dropDuplicates(["id"]).select("id", "shingles")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that can be similar enough by their sizes and signatures.
+
+    The share of equal bins estimates the similarity. Pairs more than six standard deviations below the
+    limit are left out; small sets fill few bins, so their estimate is rougher.
+    """
+    side = lambda end: classes.select(F.col("id").alias(end), F.struct("n_shingles", "sketch").alias(f"of_{end}"))
+    both = pairs.join(side("b"), "b").join(side("a"), "a").select(
+        "a", "b", F.least("of_a.n_shingles", "of_b.n_shingles").alias("n"), F.greatest("of_a.n_shingles", "of_b.n_shingles").alias("most"),
+        F.col("of_a.sketch").alias("left"), F.col("of_b.sketch").alias("right")).where(100 * F.col("n") >= PERCENT * F.col("most"))
+
+    def step(batch):
+        bins = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("left", "right")]
+        return {"a": batch.column("a"), "b": batch.column("b"), "n": batch.column("n"), "equal": (bins[0] == bins[1]).mean(axis=1)}
+
+    part = PERCENT / 100
+    deviation = F.sqrt(part * (1 - part) / (0.5 * F.least("n", F.lit(BANDS * ROWS))))
+    return map_slices(both, lambda: step, "a long, b long, n long, equal double").where(F.col("equal") >= part - 6 * deviation).select("a", "b")
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough. The centre ``a`` may have very many partners."""
-    members = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
+    likely = stored(_likely(pairs, classes), "minhash")
+    ends = likely.select(F.col("a").alias("id")).unionByName(likely.select(F.col("b").alias("id"))).distinct()
+    sets = stored(_full_sets(docs, classes.join(ends, "id", "left_semi")), "minhash")
+    members = likely.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
     both = members.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
     common = F.size(F.array_intersect("left", "right"))
     return both.where(100 * common >= PERCENT * (F.size("left") + F.size("right") - common)).select("a", "b")
@@ -175,62 +202,94 @@ def _links_across(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
-def _joined_in_full(named: DataFrame, sets: DataFrame) -> DataFrame:
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """(band, id): as ``band``, those of each set's shingles of which any similar set must have one.
+
+    Two sets with enough in common share a shingle among the first quarter of each, in any order that is
+    the same for all sets. This one puts rare shingles first, by counts of their hash's cell.
+    """
+
+    def start(send):
+        counts = np.zeros(CELLS, np.int64)
+
+        def add(batch):
+            cells = batch.column("shingles").flatten().to_numpy() & (CELLS - 1)
+            counts.__iadd__(np.bincount(cells, minlength=CELLS))
+
+        def finish():
+            at = np.flatnonzero(counts)
+            send({"cell": at, "n": counts[at]})
+        return add, finish
+
+    table = gather_tasks(sets.select("shingles"), start, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(CELLS, np.int64)
+    counts[table["cell"]] = table["n"]
+
+    def step(batch):
+        ids, found = [], [np.empty(0, np.int64)]
+        for i, shingles in zip(batch.column("id").to_pylist(), batch.column("shingles")):
+            own = shingles.values.to_numpy()
+            n = counts[own & (CELLS - 1)]
+            first = np.lexsort((own, n))[:len(own) - -(-PERCENT * len(own) // 100) + 1]
+            found.append(own[first[n[first] > 1]])  # a shingle counted once is in no other set
+            ids.append(np.full(len(found[-1]), i))
+        return {"band": np.concatenate(found), "id": np.concatenate([np.empty(0, np.int64), *ids])}
+
+    return map_slices(sets.select("id", "shingles"), lambda: step, "band long, id long")
+
+
+def _joined_in_full(members: DataFrame, names: DataFrame | None, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Edges (a, b) that join all linked components within buckets, by comparing the members of different ones.
 
-    The members of a bucket's largest component aren't compared with each other. Buckets of two were
-    compared by their centre, and of buckets with the same members one is enough.
+    The members of a shingle's largest component aren't compared with each other, and of shingles with
+    the same members one is enough.
     """
-    parts = named.groupBy("band", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark"))
-    open_ = (parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.bit_xor("mark").alias("mark"))
-             .where("n > 2 and n > main.n").dropDuplicates(["n", "mark"])
-             .select("band", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("few"),
-                     F.ceil(F.col("main.n") / BLOCK).cast("int").alias("many")))
+    named = _named(members, names)
+    mixed_up = named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    rest = stored(named.join(mixed_up.select("band"), "band", "left_semi").select("id").distinct(), "minhash")
+    sets = stored(_full_sets(docs, classes.join(rest, "id", "left_semi")), "minhash")
+    named = stored(_named(_rare_shingles(sets), names), "minhash")
+    parts = named.groupBy("band", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark"), F.min("id").alias("id"))
+    groups = (parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.bit_xor("mark").alias("mark"),
+                                        F.min("id").alias("a"), F.max("id").alias("b"))
+              .where("n > main.n").dropDuplicates(["n", "mark"]))
+    groups = stored(groups, "minhash")
+    pairs = _confirmed(groups.where("n = 2").select("a", "b"), classes, docs)
+    open_ = groups.where("n > 2").select(
+        "band", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("few"),
+        F.ceil(F.col("main.n") / BLOCK).cast("int").alias("many"))
     inner, at = F.col("component") == F.col("main"), F.xxhash64("id")
     block = F.when(inner, F.col("few") + F.pmod(at, "many")).otherwise(F.pmod(at, "few")).cast("int")
     last = F.when(inner, F.col("few") - 1).otherwise(F.col("few") + F.col("many") - 1)
-    pairs = (named.join(open_, "band").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-             .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "component", "block"))
-    return pairs.join(sets, "id").groupBy("band", "low", "high").applyInPandas(_links_across, "a long, b long")
+    blocks = (named.join(open_, "band").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+              .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "component", "block"))
+    return blocks.join(sets, "id").groupBy("band", "low", "high").applyInPandas(_links_across, "a long, b long").unionByName(pairs)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
 
-    Documents with equal sets are one class from the start. The first round joins each bucket's
-    members to its smallest class. While a bucket still holds several components, further rounds
-    draw other centres for it, until a round finds no new link. Then the members of such a bucket's
-    different components are all compared. component_id is the smallest doc_id
+    Documents with equal sets are one class from the start. Each bucket's members are offered to its
+    smallest class. Where a bucket still holds several components after that, the members of different
+    ones are compared through their rare shingles. component_id is the smallest doc_id
     of a component; a text without words is linked with nothing and is its own component. Rows with
     equal doc_id are judged by their own text. A null doc_id takes part, and is kept only where no
     row of its component has an id. Other columns are not read.
     """
     signed = stored(_signatures(docs), "minhash")
     classes = stored(signed.where("n_shingles > 0").groupBy("digest")
-                     .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
+                     .agg(F.min("doc_id").alias("doc_id"), F.any_value(F.struct("n_shingles", "sketch", "bands")).alias("s"))
+                     .select("digest", "doc_id", "s.*")
                      .withColumn("id", F.monotonically_increasing_id()), "minhash")
     buckets = classes.select("id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(shared.select("band", "centre"), "band"), "minhash")
-    sets = stored(_full_sets(docs, classes.join(members.select("id").distinct(), "id", "left_semi")), "minhash")
-    links, names, offered = None, None, members.select("centre", "id")
-    for turn in count():  # ends, since every round but the last joins components
-        pairs = offered.where("centre != id").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b"))
-        found = stored(_confirmed(pairs.distinct(), sets), "minhash")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        names = stored(connected_components(links), "minhash")
-        # Buckets that still hold several components get other centres, for members of other components.
-        named = _named(members, names)
-        draws = [F.min(F.struct(F.xxhash64("id", "band", F.lit(CENTRES * turn + k)).alias("draw"), "id", "component")) for k in range(CENTRES)]
-        mixed_up = (named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.array(*draws).alias("new"))
-                    .where("x != y").select("band", F.explode("new").alias("new"))
-                    .select("band", F.col("new.id").alias("centre"), F.col("new.component").alias("own")))
-        offered = named.join(mixed_up, "band").where("component != own").select("centre", "id")
-    found = stored(_joined_in_full(_named(members, names), sets), "minhash")
+    stars = members.where("centre != id").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    links = stored(_confirmed(stars, classes, docs), "minhash")
+    names = None if links.isEmpty() else stored(connected_components(links), "minhash")
+    found = stored(_joined_in_full(members, names, classes, docs), "minhash")
     if not found.isEmpty():
-        names = stored(connected_components(found if links is None else links.unionByName(found)), "minhash")
+        names = stored(connected_components(links.unionByName(found)), "minhash")
     own = classes.select("id", "digest", F.col("doc_id").alias("first_id"))
     if names is None:
         grouped = own.withColumn("component_id", F.col("first_id"))
@@ -238,7 +297,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         joined = own.join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
         lowest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
         grouped = joined.join(lowest, "component")
-    result = signed.drop("bands").join(grouped.select("digest", "component_id"), "digest", "left")
+    result = signed.drop("bands", "sketch").join(grouped.select("digest", "component_id"), "digest", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
