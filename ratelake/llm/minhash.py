@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.llm.common import gather_tasks, map_slices, stored
+from ratelake.llm.common import filter_slices, gather_tasks, map_slices, stored
 from ratelake.llm.components import connected_components
 
 WORDS = 5
@@ -30,6 +30,8 @@ PERCENT = 75
 CELLS = 1 << 18
 #: Members of a bucket that are compared at once with as many others.
 BLOCK = 256
+#: A rare shingle with at most this many members gives pairs instead of blocks.
+FEW = 32
 CACHE_SIZE = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -127,27 +129,33 @@ def _full_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
     wanted = classes.select(F.col("doc_id").alias("wanted_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
     sets = map_slices(texts.select("text"), start, "digest binary, shingles array<long>")
-    return classes.select("id", "digest").join(sets, "digest").dropDuplicates(["id"]).select("id", "shingles")
+    return sets.dropDuplicates(["digest"]).join(classes.select("id", "digest"), "digest").select("id", "shingles")
 
 
-def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (a, b) that can be similar enough by their sizes and signatures.
+def similar_enough(sizes: np.ndarray, others: np.ndarray, bins: np.ndarray, other_bins: np.ndarray) -> np.ndarray:
+    """Which sets can be similar enough to their partner, by their sizes and signatures.
 
     The share of equal bins estimates the similarity. Pairs more than six standard deviations below the
-    limit are left out; small sets fill few bins, so their estimate is rougher.
+    limit are ruled out; small sets fill few bins, so their estimate is rougher.
     """
-    side = lambda end: classes.select(F.col("id").alias(end), F.struct("n_shingles", "sketch").alias(f"of_{end}"))
-    both = pairs.join(side("b"), "b").join(side("a"), "a").select(
-        "a", "b", F.least("of_a.n_shingles", "of_b.n_shingles").alias("n"), F.greatest("of_a.n_shingles", "of_b.n_shingles").alias("most"),
-        F.col("of_a.sketch").alias("left"), F.col("of_b.sketch").alias("right")).where(100 * F.col("n") >= PERCENT * F.col("most"))
+    few, part = np.minimum(sizes, others), PERCENT / 100
+    least = part - 6 * np.sqrt(part * (1 - part) / (0.5 * np.minimum(few, BANDS * ROWS)))
+    return (100 * few >= PERCENT * np.maximum(sizes, others)) & ((bins == other_bins).mean(axis=1) >= least)
 
-    def step(batch):
-        bins = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("left", "right")]
-        return {"a": batch.column("a"), "b": batch.column("b"), "n": batch.column("n"), "equal": (bins[0] == bins[1]).mean(axis=1)}
 
-    part = PERCENT / 100
-    deviation = F.sqrt(part * (1 - part) / (0.5 * F.least("n", F.lit(BANDS * ROWS))))
-    return map_slices(both, lambda: step, "a long, b long, n long, equal double").where(F.col("equal") >= part - 6 * deviation).select("a", "b")
+def _bins(sketches) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, BANDS * ROWS)
+
+
+def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that can be similar enough."""
+    side = lambda end: classes.select(F.col("id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+
+    def keep(batch):
+        column = lambda name: batch.column(name).to_pylist()
+        return similar_enough(np.array(column("n_a")), np.array(column("n_b")), _bins(column("sketch_a")), _bins(column("sketch_b")))
+
+    return filter_slices(pairs.join(side("b"), "b").join(side("a"), "a"), lambda: keep).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -168,6 +176,19 @@ def _named(members: DataFrame, names: DataFrame | None) -> DataFrame:
     return members.select("band", "id").join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
+def _possible_across(frame: pd.DataFrame) -> pd.DataFrame:
+    """The rows of the blocks ``low`` and ``high`` that can have a link to another component in the other block."""
+    bins, sizes, names, block = _bins(frame["sketch"]), *(frame[c].to_numpy() for c in ("n_shingles", "component", "block"))
+    left, right = np.flatnonzero(block == frame["low"].iloc[0]), np.flatnonzero(block == frame["high"].iloc[0])
+    alive = np.zeros(len(frame), bool)
+    for i in left:
+        others = right[names[right] != names[i]]
+        hit = others[similar_enough(sizes[i], sizes[others], bins[i], bins[others])]
+        alive[hit] = True
+        alive[i] |= len(hit) > 0
+    return frame.loc[alive, ["band", "low", "high", "id", "component", "block"]]
+
+
 def _links_across(frame: pd.DataFrame) -> pd.DataFrame:
     """Edges (a, b) that join the components linked between the blocks ``low`` and ``high`` of a bucket."""
     ids, block, sizes = frame["id"].to_numpy(), frame["block"].to_numpy(), frame["shingles"].map(len).to_numpy()
@@ -241,21 +262,24 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
 def _joined_in_full(members: DataFrame, names: DataFrame | None, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Edges (a, b) that join all linked components within buckets, by comparing the members of different ones.
 
-    The members of a shingle's largest component aren't compared with each other, and of shingles with
-    the same members one is enough.
+    Of shingles with the same members one is enough. Where a shingle has few members, each pair is taken
+    once over all shingles. More members are compared in blocks, but for those of the largest component
+    with each other.
     """
     named = _named(members, names)
     mixed_up = named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     rest = stored(named.join(mixed_up.select("band"), "band", "left_semi").select("id").distinct(), "minhash")
     sets = stored(_full_sets(docs, classes.join(rest, "id", "left_semi")), "minhash")
     named = stored(_named(_rare_shingles(sets), names), "minhash")
-    parts = named.groupBy("band", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark"), F.min("id").alias("id"))
-    groups = (parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.bit_xor("mark").alias("mark"),
-                                        F.min("id").alias("a"), F.max("id").alias("b"))
+    parts = named.groupBy("band", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark"))
+    groups = (parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.bit_xor("mark").alias("mark"))
               .where("n > main.n").dropDuplicates(["n", "mark"]))
     groups = stored(groups, "minhash")
-    pairs = _confirmed(groups.where("n = 2").select("a", "b"), classes, docs)
-    open_ = groups.where("n > 2").select(
+    few = named.join(groups.where(F.col("n") <= FEW).select("band"), "band").groupBy("band").agg(F.collect_list(F.struct("component", "id")).alias("m"))
+    across = F.transform("m", lambda x: F.transform(F.filter("m", lambda y: y["component"] > x["component"]), lambda y: F.struct(
+        F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"))))
+    pairs = _confirmed(few.select(F.inline(F.flatten(across))).distinct(), classes, docs)
+    open_ = groups.where(F.col("n") > FEW).select(
         "band", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("few"),
         F.ceil(F.col("main.n") / BLOCK).cast("int").alias("many"))
     inner, at = F.col("component") == F.col("main"), F.xxhash64("id")
@@ -263,14 +287,17 @@ def _joined_in_full(members: DataFrame, names: DataFrame | None, classes: DataFr
     last = F.when(inner, F.col("few") - 1).otherwise(F.col("few") + F.col("many") - 1)
     blocks = (named.join(open_, "band").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
               .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "component", "block"))
-    return blocks.join(sets, "id").groupBy("band", "low", "high").applyInPandas(_links_across, "a long, b long").unionByName(pairs)
+    possible = (blocks.join(classes.select("id", "n_shingles", "sketch"), "id").groupBy("band", "low", "high")
+                .applyInPandas(_possible_across, "band long, low int, high int, id long, component long, block int"))
+    found = stored(possible, "minhash").join(sets, "id").groupBy("band", "low", "high").applyInPandas(_links_across, "a long, b long")
+    return found.unionByName(pairs)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
 
-    Documents with equal sets are one class from the start. Each bucket's members are offered to its
-    smallest class. Where a bucket still holds several components after that, the members of different
+    Documents with equal sets are one class from the start. Each bucket's members are offered to the
+    one that meets most others. Where a bucket still holds several components after that, the members of different
     ones are compared through their rare shingles. component_id is the smallest doc_id
     of a component; a text without words is linked with nothing and is its own component. Rows with
     equal doc_id are judged by their own text. A null doc_id takes part, and is kept only where no
@@ -282,9 +309,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                      .select("digest", "doc_id", "s.*")
                      .withColumn("id", F.monotonically_increasing_id()), "minhash")
     buckets = classes.select("id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    members = stored(buckets.join(shared.select("band", "centre"), "band"), "minhash")
-    stars = members.where("centre != id").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(buckets.join(shared, "band"), "minhash")
+    # The text that others were copied from meets each of them in more buckets than they meet each other.
+    central = members.join(members.groupBy("id").agg(F.sum("n").alias("met")), "id")
+    centres = central.groupBy("band").agg(F.max(F.struct("met", "id")).alias("centre")).select("band", F.col("centre.id").alias("centre"))
+    stars = (members.join(centres, "band").where("centre != id")
+             .select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct())
     links = stored(_confirmed(stars, classes, docs), "minhash")
     names = None if links.isEmpty() else stored(connected_components(links), "minhash")
     found = stored(_joined_in_full(members, names, classes, docs), "minhash")
