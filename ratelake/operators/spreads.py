@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ratelake.functions.parsing import tenor_years
 
 BP = 10_000.0
+#: A spread whose deviation is below this, in basis points, is constant: the rest is rounding.
+FLAT_BP = 1e-6
 
 
 def curve_points(yields: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def rolling_zscore(df: DataFrame, value_col: str, series_cols: Sequence[str],
                    windows: Sequence[int] = (20, 60), order_col: str = "date") -> DataFrame:
     """z = (x - mean) / sample std over the last n rows, this one included.
 
-    NULL until n rows exist and when the deviation is 0; never a division error.
+    NULL until n rows exist and when the values are constant but for rounding; never a division error.
     """
     out = df
     for n in windows:
@@ -84,7 +86,7 @@ def rolling_zscore(df: DataFrame, value_col: str, series_cols: Sequence[str],
              .rowsBetween(-(n - 1), 0))
         x = F.col(value_col)
         mean, sd, cnt = F.avg(x).over(w), F.stddev_samp(x).over(w), F.count(x).over(w)
-        z = F.when((cnt == n) & (sd != 0), (x - mean) / sd)
+        z = F.when((cnt == n) & (sd > FLAT_BP), (x - mean) / sd)
         out = out.withColumn(f"z_score_{n}d", z)
     return out
 

@@ -9,11 +9,12 @@ from pyspark.sql import types as T
 
 from ratelake import schemas
 from ratelake.functions.parsing import coerce_date, coerce_numeric
-from ratelake.operators import models, quality, vintages
+from ratelake.operators import models, panel, quality, vintages
 from ratelake.operators.explore import sort_curve_rows
-from ratelake.operators.incremental import ingest_vintages
+from ratelake.operators.incremental import full_reload_curve, full_reload_market, ingest_vintages
+from ratelake.operators.reconcile import differences
 from ratelake.plans.common import inputs, lake_dir
-from ratelake.plans.stored import stored_indicators, stored_market, stored_yields
+from ratelake.plans.stored import stored_curve_points, stored_indicators, stored_market, stored_yields
 from ratelake.sources.inputs import active_series_catalog
 from ratelake.sources.lake import LakeTable
 
@@ -86,6 +87,22 @@ def asof_align(spark: SparkSession, root: str, start: str = "2025-01-01",
     return vintages.asof_align(stored_indicators(spark, root), start, end)
 
 
+def feature_panel(spark: SparkSession, root: str, start: str = "2025-01-01", end: str = "2026-10-31") -> DataFrame:
+    """Weekly model inputs without look-ahead: all series, curve points and positions as known each Friday."""
+    (reports,) = inputs(spark, root, "position_reports")
+    return panel.feature_panel(stored_indicators(spark, root), stored_market(spark, root), stored_curve_points(spark, root),
+                               reports, start, end)
+
+
+def reconcile_with_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Values that the incremental load of the market and yields tables missed, or that the feed changed since."""
+    quotes, catalog = inputs(spark, root, "quote_fetches", "series_catalog")
+    key = ["series_id", "date"]
+    market = differences(stored_market(spark, root), full_reload_market(quotes, catalog), key, "value")
+    curve = differences(stored_yields(spark, root), full_reload_curve(quotes, catalog), key, "yield")
+    return market.select(F.lit("market").alias("feed"), "*").unionByName(curve.select(F.lit("curve").alias("feed"), "*"))
+
+
 def stage_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Staging view of the raw indicators."""
     return models.stage_indicators(stored_indicators(spark, root))
@@ -193,4 +210,4 @@ def sort_series(spark: SparkSession, root: str) -> DataFrame:
 __all__ = ["series_summary", "curve_summary", "revision_stats", "close_vintages",
            "point_in_time", "point_in_time_panel", "asof_align", "stage_indicators",
            "flag_current", "stage_yields", "build_indicator_mart", "build_market_fact",
-           "run_data_tests", "sort_series"]
+           "run_data_tests", "sort_series", "feature_panel", "reconcile_with_feed"]

@@ -582,8 +582,8 @@ stats AS (
             AND m.i BETWEEN n.i - 59 AND n.i) AS s60, n.i
   FROM numbered n)
 SELECT date, curve_type, spread_bp,
-       CASE WHEN i >= 20 AND s20 <> 0 THEN (spread_bp - m20) / s20 END AS z_score_20d,
-       CASE WHEN i >= 60 AND s60 <> 0 THEN (spread_bp - m60) / s60 END AS z_score_60d
+       CASE WHEN i >= 20 AND s20 > 1e-6 THEN (spread_bp - m20) / s20 END AS z_score_20d,
+       CASE WHEN i >= 60 AND s60 > 1e-6 THEN (spread_bp - m60) / s60 END AS z_score_60d
 FROM stats"""
 
 SPREAD_PERCENTILE_1Y = _with(LATEST_CATALOG, YIELDS, POINTS, _SPREAD) + """
@@ -676,8 +676,8 @@ w AS (
   WINDOW w20 AS (PARTITION BY spread_type ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
          w60 AS (PARTITION BY spread_type ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW))
 SELECT date, spread_type, tenor_1, tenor_2, tenor_3, spread_value,
-       CASE WHEN n20 = 20 AND s20 <> 0 THEN (spread_value - m20) / s20 END AS z_score_20d,
-       CASE WHEN n60 = 60 AND s60 <> 0 THEN (spread_value - m60) / s60 END AS z_score_60d,
+       CASE WHEN n20 = 20 AND s20 > 1e-6 THEN (spread_value - m20) / s20 END AS z_score_20d,
+       CASE WHEN n60 = 60 AND s60 > 1e-6 THEN (spread_value - m60) / s60 END AS z_score_60d,
        (SELECT count(*) FILTER (WHERE x.spread_value <= w.spread_value) / count(*) FROM s x
         WHERE x.spread_type = w.spread_type AND x.date BETWEEN w.date - 365 AND w.date)
          AS percentile_1y,
@@ -698,3 +698,25 @@ FROM filled f JOIN mcat c USING (series_id)
 WHERE f.date IS NULL AND isodow(f.day) <= 5
   AND NOT EXISTS (SELECT 1 FROM market_holidays h WHERE h.market = 'US' AND h.holiday_date = f.day)
   AND NOT (c.frequency IS NOT DISTINCT FROM 'WEEKLY' AND f.in_week > 0)"""
+
+
+FEATURES_ON_FRIDAYS = _with(LATEST_CATALOG, MARKET, YIELDS, INDICATORS, POINTS) + """,
+fridays AS (
+  SELECT CAST(d AS DATE) AS f FROM range(TIMESTAMP '2025-01-01', TIMESTAMP '2026-11-01', INTERVAL 1 DAY) t(d)
+  WHERE dayofweek(d) = 5),
+known AS (
+  SELECT f, 'indicator' AS source, series_id AS name, '' AS detail, observation_date AS value_date, value,
+         realtime_start AS version
+  FROM fridays JOIN indicators ON realtime_start <= f
+  UNION ALL
+  SELECT f, 'market', series_id, '', date, value, date FROM fridays JOIN market ON date <= f
+  UNION ALL
+  SELECT f, 'curve', curve_type, tenor, date, yield, date FROM fridays JOIN points ON date <= f
+  UNION ALL
+  SELECT f, 'position', contract, category, report_date, long_positions - short_positions, f
+  FROM (SELECT * FROM fridays JOIN position_reports ON published_at < f + INTERVAL 1 DAY
+        QUALIFY row_number() OVER (PARTITION BY f, contract, category, report_date
+          ORDER BY published_at DESC, long_positions DESC NULLS LAST, short_positions DESC NULLS LAST) = 1)
+  WHERE long_positions - short_positions IS NOT NULL)
+SELECT f AS date, source, name, detail, value_date, CAST(value AS DOUBLE) AS value FROM known
+QUALIFY row_number() OVER (PARTITION BY f, source, name, detail ORDER BY value_date DESC, version DESC, value DESC) = 1"""

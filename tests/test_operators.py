@@ -294,6 +294,16 @@ def test_rolling_zscore_constant_series_is_null(spark):
     assert all(r["z_score_20d"] is None and r["z_score_60d"] is None for r in out)
 
 
+def test_rolling_zscore_of_a_constant_spread_at_moving_yields_is_null(spark):
+    points = spark.range(140).select(
+        F.date_add(F.lit(D(2024, 1, 1)), (F.col("id") / 2).cast("int")).alias("date"), F.lit("CMT").alias("curve_type"),
+        F.when(F.col("id") % 2 == 0, "2Y").otherwise("10Y").alias("tenor"),
+        (0.03 + F.floor(F.col("id") / 2) * 0.000137 + F.when(F.col("id") % 2 == 0, 0.0).otherwise(0.005)).alias("yield"))
+    out = spreads.rolling_zscore(spreads.curve_spread(points), "spread_bp", ["curve_type"]).collect()
+    assert len(out) == 70 and len({r["spread_bp"] for r in out}) > 1
+    assert all(r["z_score_20d"] is None and r["z_score_60d"] is None for r in out)
+
+
 def test_position_changes_latest_publication_and_gaps(spark):
     rows = [("1", "n", D(2024, 1, 2), "DEALER", 10, 4, TS(2024, 1, 5)),
             ("1", "n", D(2024, 1, 2), "DEALER", 12, 4, TS(2024, 1, 9)),
