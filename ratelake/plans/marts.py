@@ -185,6 +185,17 @@ def data_tests(market: DataFrame, indicators: DataFrame, asset_class: str = "TRE
     ]
 
 
+def store_failures(spark: SparkSession, market: DataFrame, indicators: DataFrame, folder: str,
+                   asset_class: str = "TREASURY") -> list[tuple[str, int]]:
+    """Run the twelve tests and store each one's failing rows in ``folder``; (test id, number of rows) for each."""
+    results = []
+    for test_id, failing in data_tests(market, indicators, asset_class):
+        path = f"{folder}/{test_id.replace('.', '__')}"
+        failing.write.mode("errorifexists").parquet(path)
+        results.append((test_id, spark.read.parquet(path).count()))
+    return results
+
+
 def run_data_tests(spark: SparkSession, root: str, asset_class: str = "TREASURY",
                    lake: str | None = None) -> DataFrame:
     """Run the twelve tests, store each test's failing rows, report counts per test."""
@@ -192,11 +203,7 @@ def run_data_tests(spark: SparkSession, root: str, asset_class: str = "TREASURY"
     # Both inputs feed twelve tests: materialise them once in the shared folder.
     market = stored_market(spark, root).checkpoint()
     indicators = stored_indicators(spark, root).checkpoint()
-    results = []
-    for test_id, failing in data_tests(market, indicators, asset_class):
-        path = f"{lake}/tests/{test_id.replace('.', '__')}"
-        failing.write.mode("errorifexists").parquet(path)
-        results.append((test_id, spark.read.parquet(path).count()))
+    results = store_failures(spark, market, indicators, f"{lake}/tests", asset_class)
     out = spark.createDataFrame(results, "test_id string, failures bigint")
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
