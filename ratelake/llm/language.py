@@ -107,13 +107,14 @@ def learn(docs: DataFrame, per_language: int = 300, pieces: int = 3) -> ByteNetw
     """Train on labelled rows (text, lang, doc_id) of ``docs``.
 
     The sample is bounded: about ``per_language`` documents of each language, chosen by a hash of
-    doc_id, with ``pieces`` windows of each, spread over the whole text.
+    doc_id, with ``pieces`` windows of each, spread over the whole text. Without labelled text the
+    network knows no language.
     """
     labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return ByteNetwork([], {}, np.empty(0), np.empty((0, 0)), np.empty(0))
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, 1e6 * per_language / n)])
     spread = F.greatest(F.length("text") - WINDOW, F.lit(0)) / max(pieces - 1, 1)
     starts = F.array_distinct(F.array(*[(spread * k + 1).cast("int") for k in range(pieces)]))
@@ -128,7 +129,7 @@ def learn(docs: DataFrame, per_language: int = 300, pieces: int = 3) -> ByteNetw
 def _predict(net: ByteNetwork, texts: list[str | None]) -> tuple[list[str], list[float]]:
     names, scores, block = [UNDETERMINED] * len(texts), [0.0] * len(texts), 128
     known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
-    if not known:
+    if not known or not net.languages:
         return names, scores
     parts = [windows_of(texts[i].encode("utf-8", "replace")) for i in known]
     rows = np.concatenate(parts)
