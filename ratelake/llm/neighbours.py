@@ -1,7 +1,9 @@
 """Near-duplicate vectors by NN-descent.
 
 Every vector starts with neighbours from a few random orders and improves its list by looking at its
-neighbours' neighbours. An audit against brute force decides whether the graph is complete enough.
+neighbours' neighbours. An audit decides whether the graph is complete enough: it counts the links found
+among those that a sample really has, and among twins planted at the threshold, so that recall is also
+measured where links are rare.
 Every link met on the way counts for the components, also where a full list has no room for it. While
 the audit fails, lists grow; if it never passes, all vectors of a label are compared. The links
 within a component are counted in blocks.
@@ -23,6 +25,7 @@ LIST_SIZE, REACH = 8, 0.9
 ORDERS, BITS, NEAR = 16, 24, 6
 BLOCK = 1024
 AUDITED = 200
+PLANE_COLUMNS = 4096
 
 
 def usable(vector: Column) -> Column:
@@ -39,6 +42,12 @@ def unit_rows(vectors) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _planes(seed: int, width: int) -> np.ndarray:
+    """Random directions for vectors of any width; narrower vectors meet the same leading columns."""
+    blocks = range(-(-width // PLANE_COLUMNS))
+    return np.hstack([np.random.default_rng([seed, k]).normal(size=(ORDERS * BITS, PLANE_COLUMNS)) for k in blocks])[:, :width]
+
+
 def _first_edges(classes: DataFrame, seed: int) -> DataFrame:
     """Candidate edges (a, b, cosine) between vectors that stand close in one of several random orders.
 
@@ -49,8 +58,7 @@ def _first_edges(classes: DataFrame, seed: int) -> DataFrame:
     def signed(batches):
         for frame in batches:
             rows = unit_rows(frame["vector"])
-            planes = np.random.default_rng(seed).normal(size=(ORDERS * BITS, 4096))[:, :rows.shape[1]]
-            bits = (rows @ planes.T > 0).reshape(len(rows), ORDERS, BITS)
+            bits = (rows @ _planes(seed, rows.shape[1]).T > 0).reshape(len(rows), ORDERS, BITS)
             codes = bits @ (1 << np.arange(BITS - 1, -1, -1))
             yield frame.assign(codes=list(codes))
 
@@ -101,9 +109,29 @@ def _refined(lists: DataFrame, classes: DataFrame) -> DataFrame:
     return asked.select("asker", "own", "offers").mapInPandas(compare, "a long, b long, cosine double")
 
 
-def _true_links(classes: DataFrame, count: int, threshold: float) -> DataFrame:
-    """All links (a, b) of ``count`` vectors chosen by a hash, found by brute force."""
-    chosen = classes.orderBy(F.xxhash64("id"), "id").select("id", "label", "vector").limit(count).toPandas()
+def _sampled(classes: DataFrame, count: int) -> pd.DataFrame:
+    """``count`` vectors chosen by a hash."""
+    return classes.orderBy(F.xxhash64("id"), "id").select("id", "label", "vector").limit(count).toPandas()
+
+
+def _twins(chosen: pd.DataFrame, threshold: float) -> list[tuple]:
+    """A made vector (id, label, vector, origin) for each chosen one, in a random direction at a cosine just above the threshold.
+
+    Their ids are negative. A vector of one component has no such direction; its twin is a copy.
+    """
+    rng, cosine = np.random.default_rng(0), min(1.0, threshold + 1e-9)
+    made = []
+    for n, (origin, label, vector) in enumerate(zip(chosen["id"], chosen["label"], chosen["vector"])):
+        own = unit_rows([vector])[0]
+        side = rng.normal(size=len(own))
+        side -= (side @ own) * own
+        side *= np.sqrt(1 - cosine**2) / np.linalg.norm(side) if len(own) > 1 else 0.0
+        made.append((-1 - n, int(label), (cosine * own + side).tolist(), int(origin)))
+    return made
+
+
+def _true_links(classes: DataFrame, chosen: pd.DataFrame, threshold: float) -> DataFrame:
+    """All links (a, b) of the chosen vectors, found by brute force."""
 
     def compare(batches):
         own = chosen["vector"].tolist()
@@ -170,6 +198,16 @@ def _counted(members: DataFrame, threshold: float) -> DataFrame:
             .applyInPandas(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")))
 
 
+def _twins_found(links: DataFrame, twins: DataFrame, names: DataFrame) -> int:
+    """How many twins link with their origin, or with a vector of its component. ``links`` are (twin, vector)."""
+    def named(name: str, column: str) -> DataFrame:
+        return names.select(F.col("id").alias(name), F.col("component").alias(column))
+
+    ends = (links.join(twins.select(F.col("id").alias("a"), "origin"), "a").join(named("b", "x"), "b", "left")
+            .join(named("origin", "y"), "origin", "left"))
+    return ends.where((F.col("b") == F.col("origin")) | (F.col("x") == F.col("y"))).select("a").distinct().count()
+
+
 def link_vectors(table: DataFrame, threshold: float = THRESHOLD, least_recall: float = 0.999, most_rounds: int = 6) -> DataFrame:
     """n_links, component_id and kept for each row of ``table`` (vec_id, embedding, label).
 
@@ -188,22 +226,27 @@ def link_vectors(table: DataFrame, threshold: float = THRESHOLD, least_recall: f
     classes = stored(rows.where("fit").groupBy("key").agg(F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"),
                                                           F.any_value("label").alias("label"), F.any_value("vector").alias("vector"))
                      .withColumn("id", F.monotonically_increasing_id()), "vectors")
-    truth = stored(_true_links(classes, AUDITED, threshold), "vectors")
-    edges, links, size = _first_edges(classes, seed=0), None, LIST_SIZE
+    chosen = _sampled(classes, AUDITED)
+    truth = stored(_true_links(classes, chosen, threshold), "vectors")
+    twins = stored(table.sparkSession.createDataFrame(_twins(chosen, threshold), "id long, label long, vector array<double>, origin long"), "vectors")
+    searched = classes.select("id", "label", "vector").unionByName(twins.drop("origin"))
+    edges, links, met_twins, size = _first_edges(searched, seed=0), None, None, LIST_SIZE
     for turn in range(most_rounds):
         met = stored(_ranked(edges, size, threshold), "vectors")
         lists = met.where(F.col("n") <= size).drop("n")
-        improved = stored(_ranked(lists.unionByName(_refined(lists, classes)), size, threshold), "vectors")
-        new = met.unionByName(improved).where((F.col("cosine") >= threshold) & (F.col("a") < F.col("b"))).select("a", "b")
-        links = new if links is None else links.unionByName(new)
+        improved = stored(_ranked(lists.unionByName(_refined(lists, searched)), size, threshold), "vectors")
+        new = met.unionByName(improved).where((F.col("cosine") >= threshold) & (F.col("a") < F.col("b")) & (F.col("b") >= 0)).select("a", "b")
+        real, planted = new.where("a >= 0"), new.where("a < 0")
+        links = real if links is None else links.unionByName(real)
+        met_twins = planted if met_twins is None else met_twins.unionByName(planted)
         names = stored(connected_components(links), "vectors")
         # A link is found if both ends are in one component: its links are counted exactly later.
         ends = truth.join(names.select(F.col("id").alias("a"), F.col("component").alias("x")), "a", "left").join(
             names.select(F.col("id").alias("b"), F.col("component").alias("y")), "b", "left")
         found, total = ends.agg(F.count(F.when(F.col("x") == F.col("y"), 1)), F.count("*")).first()
-        if found >= least_recall * total:
+        if found >= least_recall * total and _twins_found(met_twins, twins, names) >= least_recall * len(chosen):
             break
-        edges = improved.where(F.col("n") <= size).drop("n").unionByName(_first_edges(classes, seed=turn + 1))
+        edges = improved.where(F.col("n") <= size).drop("n").unionByName(_first_edges(searched, seed=turn + 1))
         size *= 2
     else:
         names = stored(connected_components(_all_joined(classes, threshold)), "vectors")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratelake.llm import neighbours, topk
 
@@ -60,6 +61,28 @@ def test_all_vectors_are_compared_when_the_search_fails(spark, monkeypatch):
     assert {(r.n_links, r.component_id) for r in got} == {(23, 0)}
 
 
+def test_recall_is_measured_where_links_are_rare(spark, monkeypatch):
+    """One linked pair that no audited vector belongs to, and a first search that finds nothing."""
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(120, 24))
+    vectors[117] = vectors[31] + rng.normal(size=24) * 0.05
+    table = spark.createDataFrame([(i, v.tolist(), 0, 1, "x") for i, v in enumerate(vectors)], SCHEMA)
+    search, sample = neighbours._first_edges, neighbours._sampled
+    monkeypatch.setattr(neighbours, "_first_edges", lambda classes, seed: search(classes, seed).limit(0 if seed == 0 else 10**6))
+    monkeypatch.setattr(neighbours, "_sampled", lambda classes, count: sample(classes.where(~F.col("vec_id").isin(31, 117)), 20))
+    got = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.link_vectors(table).collect()}
+    assert got[31] == got[117] == (1, 31)
+    assert sum(n for n, _ in got.values()) == 2
+
+
+def test_wide_vectors(spark):
+    rng = np.random.default_rng(3)
+    wide = rng.normal(size=(6, 5000))
+    wide[4] = wide[1] * 2 + rng.normal(size=5000) * 0.01
+    got = neighbours.link_vectors(spark.createDataFrame([(i, v.tolist(), 0, 1, "x") for i, v in enumerate(wide)], SCHEMA)).collect()
+    assert {r.vec_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 1, 5: 5}
+
+
 def test_top_products_equal_brute_force(spark, rows):
     got = topk.top_products(spark.createDataFrame([*rows, (None, rows[0][1], 1, 1, "x")], SCHEMA).repartition(3)).collect()
     usable = [r for r in rows if r[1] is not None and all(x is not None and np.isfinite(x) for x in r[1])]
