@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.functions.parsing import tenor_years
@@ -111,22 +111,27 @@ STANDARD_SPREADS = [
 ]
 
 
-def standard_spreads(points: DataFrame, curve: str = "CMT") -> DataFrame:
-    """Standard curve and butterfly spreads of one curve with z-scores and percentile.
+def standard_spread_values(points: DataFrame) -> DataFrame:
+    """Standard curve and butterfly spreads of every curve, in basis points.
 
     One aggregate gathers all tenors of a date; each date then gives a row per spread whose legs exist.
     """
     tenors = sorted({t for _, legs in STANDARD_SPREADS for t in legs})
-    wide = (points.where((F.col("curve_type") == F.lit(curve)) & F.col("tenor").isin(tenors))
-            .groupBy("date").agg(*[F.max(F.when(F.col("tenor") == t, F.col("yield"))).alias(t) for t in tenors]))
+    wide = (points.where(F.col("tenor").isin(tenors))
+            .groupBy("curve_type", "date").agg(*[F.max(F.when(F.col("tenor") == t, F.col("yield"))).alias(t) for t in tenors]))
     found = []
     for name, legs in STANDARD_SPREADS:
         first, *belly, last = map(F.col, legs)
         value = (2 * belly[0] - first - last) * BP if belly else (last - first) * BP
         labels = [F.lit(t).cast("string").alias(f"tenor_{i + 1}") for i, t in enumerate((*legs, None)[:3])]
         found.append(F.struct(F.lit(name).alias("spread_type"), *labels, value.alias("spread_value")))
-    spreads = (wide.select("date", F.explode(F.array(*found)).alias("s")).select("date", "s.*")
-               .where(F.col("spread_value").isNotNull()))
+    return (wide.select("curve_type", "date", F.explode(F.array(*found)).alias("s")).select("curve_type", "date", "s.*")
+            .where(F.col("spread_value").isNotNull()))
+
+
+def standard_spreads(points: DataFrame, curve: str = "CMT") -> DataFrame:
+    """Standard spreads of one curve with z-scores and percentile."""
+    spreads = standard_spread_values(points.where(F.col("curve_type") == F.lit(curve))).drop("curve_type")
     spreads = rolling_zscore(spreads, "spread_value", ["spread_type"])
     return rolling_percentile(spreads, "spread_value", ["spread_type"])
 
@@ -135,6 +140,16 @@ RATE_CLASSES = ("RATE", "SPREAD", "CREDIT")
 ANNUALISE = math.sqrt(252.0)
 
 
+def value_change(previous: Column) -> Column:
+    """Change of a market row's ``value`` since ``previous``.
+
+    It is a difference for rate-like asset classes, otherwise a log return, which is null unless both values are positive.
+    """
+    value = F.col("value")
+    return F.when(F.col("asset_class").isin(list(RATE_CLASSES)), value - previous).otherwise(
+        F.when((value > 0) & (previous > 0), F.log(value / previous)))
+
+
 def realized_volatility(market: DataFrame, windows: Sequence[int] = (20, 60, 252)) -> DataFrame:
     """Annualised sample std of daily changes over the last w rows of each series.
 
@@ -142,10 +157,8 @@ def realized_volatility(market: DataFrame, windows: Sequence[int] = (20, 60, 252
     rate-like series also get the figure in basis points.
     """
     w = Window.partitionBy("series_id").orderBy("date")
-    prev = F.lag("value").over(w)
     rate_like = F.col("asset_class").isin(list(RATE_CLASSES))
-    change = F.when(rate_like, F.col("value") - prev).otherwise(
-        F.when((F.col("value") > 0) & (prev > 0), F.log(F.col("value") / prev)))
+    change = value_change(F.lag("value").over(w))
     # Sliding frames cost rows x window CPU on few bytes: an explicit partition
     # count (not coalesced by adaptive execution) spreads series over all
     # cores, and it satisfies the window's partitioning, so no extra shuffle.

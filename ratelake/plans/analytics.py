@@ -6,8 +6,10 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratelake.operators import curves, spreads
+from ratelake.operators import comovement, curves, spreads
+from ratelake.operators.backtest import reversion_trades
 from ratelake.operators.normalize import load_time_col
 from ratelake.plans.common import LOAD_TIME, inputs, lake_dir, lake_table
 from ratelake.plans.stored import stored_curve_points, stored_market
@@ -107,3 +109,40 @@ def spot_forward_curves(spark: SparkSession, root: str) -> DataFrame:
     return curves.spot_forward_curves(stored_curve_points(spark, root))
 
 
+def carry_rolldown(spark: SparkSession, root: str, holding_years: float = 0.25, funding_series: str = "RTONX") -> DataFrame:
+    """Carry over overnight funding and roll-down of every curve point on every date."""
+    funding = stored_market(spark, root).where(F.col("series_id") == funding_series).select("date", (F.col("value") / 100).alias("rate"))
+    return curves.carry_rolldown(stored_curve_points(spark, root), funding, holding_years)
+
+
+def yield_correlation(spark: SparkSession, root: str, curve: str = "CMT", tenor: str = "10Y", pairs: int = 60) -> DataFrame:
+    """Rolling correlation of every market series with one government yield: a watch on risk regimes."""
+    return comovement.yield_correlation(stored_market(spark, root), stored_curve_points(spark, root), curve, tenor, pairs)
+
+
+def curve_pca(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Level, slope and curvature of each curve's yield changes, by tenor.
+
+    Each date's score per component goes to the lake table ``curve_component_scores``.
+    """
+    changes = comovement.curve_changes(stored_curve_points(spark, root))
+    components = comovement.curve_components(changes)
+    lake_table(spark, lake_dir(spark, lake), "curve_component_scores").replace(comovement.component_scores(changes, components), sort_within=["date"])
+    return components.select("curve_type", "component", F.inline(F.arrays_zip(F.col("tenors").alias("tenor"), F.col("loadings").alias("loading"))),
+                             "explained_variance")
+
+
+def scored_spreads(spark: SparkSession, root: str) -> DataFrame:
+    """(family, curve, name, date, spread_bp, z_score_60d) of all standard curve spreads and all swap spreads."""
+    found = spreads.standard_spread_values(stored_curve_points(spark, root)).select(
+        F.lit("curve").alias("family"), F.col("curve_type").alias("curve"), F.col("spread_type").alias("name"), "date",
+        F.col("spread_value").alias("spread_bp"))
+    found = found.unionByName(cross_spread(spark, root).select(
+        F.lit("swap").alias("family"), F.col("swap_curve").alias("curve"), F.col("tenor").alias("name"), "date", "spread_bp"))
+    return spreads.rolling_zscore(found, "spread_bp", ["family", "curve", "name"], [60])
+
+
+def spread_reversion_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Trades that bet on every curve and swap spread returning to its 60-observation mean."""
+    trades = reversion_trades(scored_spreads(spark, root), ["family", "curve", "name"], "spread_bp", "z_score_60d")
+    return trades.withColumnRenamed("gain", "pnl_bp")

@@ -36,6 +36,7 @@ LAKE_TABLES = {
     "calculated_spreads": (schemas.CALCULATED_SPREADS, ["spread_type"]),
     "realized_volatility": (schemas.REALIZED_VOLATILITY, ["instrument"]),
     "fitted_curve_parameters": (schemas.FITTED_CURVE_PARAMETERS, ["curve_name"]),
+    "curve_component_scores": (schemas.CURVE_COMPONENT_SCORES, ["curve_type"]),
     "date_dimension": (schemas.DATE_DIMENSION, []),
     "table_metadata": (schemas.TABLE_METADATA, []),
     "column_metadata": (schemas.COLUMN_METADATA, []),

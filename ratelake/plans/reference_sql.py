@@ -720,3 +720,35 @@ known AS (
   WHERE long_positions - short_positions IS NOT NULL)
 SELECT f AS date, source, name, detail, value_date, CAST(value AS DOUBLE) AS value FROM known
 QUALIFY row_number() OVER (PARTITION BY f, source, name, detail ORDER BY value_date DESC, version DESC, value DESC) = 1"""
+
+CARRY_AND_ROLLDOWN = _with(LATEST_CATALOG, MARKET, YIELDS, POINTS) + """,
+held AS (SELECT *, years - 0.25 AS t FROM points WHERE years > 0.25),
+near AS (
+  SELECT h.date, h.curve_type, h.tenor, h.yield, h.t,
+         max(p.years) FILTER (p.years <= h.t) AS x_lo, arg_max(p.yield, p.years) FILTER (p.years <= h.t) AS y_lo,
+         min(p.years) FILTER (p.years >= h.t) AS x_hi, arg_min(p.yield, p.years) FILTER (p.years >= h.t) AS y_hi
+  FROM held h JOIN points p ON p.date = h.date AND p.curve_type IS NOT DISTINCT FROM h.curve_type
+  GROUP BY ALL)
+SELECT date, curve_type, tenor,
+       (yield - (SELECT arg_max(m.value, m.date) FROM market m WHERE m.series_id = 'RTONX' AND m.date <= near.date) / 100)
+         * 0.25 * 10000 AS carry_bp,
+       (yield - CASE WHEN x_lo IS NULL THEN y_hi WHEN x_hi = x_lo THEN y_lo
+                     ELSE y_lo + (y_hi - y_lo) * (t - x_lo) / (x_hi - x_lo) END) * 10000 AS rolldown_bp
+FROM near"""
+
+CORRELATION_WITH_TEN_YEAR_YIELD = _with(LATEST_CATALOG, MARKET, YIELDS, POINTS) + """,
+both_known AS (
+  SELECT m.series_id, m.date, m.value, m.asset_class, p.yield,
+         row_number() OVER (PARTITION BY m.series_id ORDER BY m.date) AS i
+  FROM market m JOIN points p ON p.date = m.date AND p.curve_type = 'CMT' AND p.tenor = '10Y'),
+changes AS (
+  SELECT b.series_id, b.date, b.yield - a.yield AS y,
+         CASE WHEN b.asset_class IN ('RATE', 'SPREAD', 'CREDIT') THEN b.value - a.value
+              WHEN a.value > 0 AND b.value > 0 THEN ln(b.value / a.value) END AS x
+  FROM both_known b JOIN both_known a ON a.series_id = b.series_id AND a.i = b.i - 1),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY date) AS n FROM changes WHERE x IS NOT NULL)
+SELECT c.date, c.series_id,
+       CASE WHEN max(w.x) - min(w.x) > 1e-12 AND max(w.y) - min(w.y) > 1e-12 THEN corr(w.x, w.y) END AS correlation
+FROM numbered c JOIN numbered w ON w.series_id = c.series_id AND w.n BETWEEN c.n - 59 AND c.n
+WHERE c.n >= 60 GROUP BY c.date, c.series_id"""

@@ -76,6 +76,7 @@ REALIZED_VOLATILITY = struct(
 FITTED_CURVE_PARAMETERS = struct(
     ("date", DT), ("curve_name", S), ("model_type", S), ("parameter_name", S),
     ("parameter_value", D), ("goodness_of_fit", D), ("source", S), ("_loaded_at", TS))
+CURVE_COMPONENT_SCORES = struct(("date", DT), ("curve_type", S), ("component", I), ("score", D))
 DATE_DIMENSION = struct(
     ("date", DT), ("year", I), ("quarter", I), ("month", I), ("day", I), ("day_of_week", I),
     ("day_name", S), ("is_business_day", B), ("is_month_end", B), ("is_quarter_end", B),
