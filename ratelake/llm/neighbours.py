@@ -2,8 +2,8 @@
 
 Every vector starts with neighbours from a few random orders and improves its list by looking at its
 neighbours' neighbours. An audit decides whether the graph is complete enough: it counts the links found
-among those that a sample really has, and among twins planted at the threshold, so that recall is also
-measured where links are rare.
+among those that a sample of vectors really has. A sampled vector without links gets a made twin at the
+threshold, so that recall is also measured where links are rare.
 Every link met on the way counts for the components, also where a full list has no room for it. While
 the audit fails, lists grow; if it never passes, all vectors of a label are compared. The links
 within a component are counted in blocks.
@@ -22,7 +22,7 @@ from ratelake.llm.components import connected_components
 THRESHOLD = 0.98
 #: Neighbours that a vector's list holds at first, and the least cosine that lets one in.
 LIST_SIZE, REACH = 8, 0.9
-ORDERS, BITS, NEAR = 16, 24, 6
+ORDERS, BITS, NEAR = 24, 24, 6
 BLOCK = 1024
 AUDITED = 200
 PLANE_COLUMNS = 4096
@@ -228,7 +228,9 @@ def link_vectors(table: DataFrame, threshold: float = THRESHOLD, least_recall: f
                      .withColumn("id", F.monotonically_increasing_id()), "vectors")
     chosen = _sampled(classes, AUDITED)
     truth = stored(_true_links(classes, chosen, threshold), "vectors")
-    twins = stored(table.sparkSession.createDataFrame(_twins(chosen, threshold), "id long, label long, vector array<double>, origin long"), "vectors")
+    linked = [r.a for r in truth.select("a").distinct().collect()]  # at most the sampled ids
+    planted = _twins(chosen[~chosen["id"].isin(linked)], threshold)
+    twins = stored(table.sparkSession.createDataFrame(planted, "id long, label long, vector array<double>, origin long"), "vectors")
     searched = classes.select("id", "label", "vector").unionByName(twins.drop("origin"))
     edges, links, met_twins, size = _first_edges(searched, seed=0), None, None, LIST_SIZE
     for turn in range(most_rounds):
@@ -236,18 +238,19 @@ def link_vectors(table: DataFrame, threshold: float = THRESHOLD, least_recall: f
         lists = met.where(F.col("n") <= size).drop("n")
         improved = stored(_ranked(lists.unionByName(_refined(lists, searched)), size, threshold), "vectors")
         new = met.unionByName(improved).where((F.col("cosine") >= threshold) & (F.col("a") < F.col("b")) & (F.col("b") >= 0)).select("a", "b")
-        real, planted = new.where("a >= 0"), new.where("a < 0")
+        real, to_twins = new.where("a >= 0"), new.where("a < 0")
         links = real if links is None else links.unionByName(real)
-        met_twins = planted if met_twins is None else met_twins.unionByName(planted)
+        met_twins = to_twins if met_twins is None else met_twins.unionByName(to_twins)
         names = stored(connected_components(links), "vectors")
         # A link is found if both ends are in one component: its links are counted exactly later.
         ends = truth.join(names.select(F.col("id").alias("a"), F.col("component").alias("x")), "a", "left").join(
             names.select(F.col("id").alias("b"), F.col("component").alias("y")), "b", "left")
         found, total = ends.agg(F.count(F.when(F.col("x") == F.col("y"), 1)), F.count("*")).first()
-        if found >= least_recall * total and _twins_found(met_twins, twins, names) >= least_recall * len(chosen):
+        complete = found >= least_recall * total
+        if complete and _twins_found(met_twins, twins, names) >= least_recall * len(planted):
             break
         edges = improved.where(F.col("n") <= size).drop("n").unionByName(_first_edges(searched, seed=turn + 1))
-        size *= 2
+        size *= 1 if complete else 2  # missing twins call for further orders, not for longer lists
     else:
         names = stored(connected_components(_all_joined(classes, threshold)), "vectors")
     members = classes.join(names, "id", "left").withColumn("component", F.coalesce("component", "id"))
