@@ -8,6 +8,8 @@ into driver memory.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from ratelake.session import shared_dir
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
+#: Sort keys that are sampled to find the rows at given positions.
+SAMPLED_KEYS = 10_000
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -218,18 +222,60 @@ def sort_curve_rows(yields: DataFrame) -> DataFrame:
     return yields.orderBy("date", tenor_years("tenor"), "curve_type", "series_id")
 
 
-def select_rows(df: DataFrame, order: Sequence[Column | str], positions: Sequence[int]) -> DataFrame:
-    """Rows at zero-based ``positions`` of ``df`` in the given order, with ``position``.
+def select_rows(df: DataFrame, order: Sequence[str], positions: Sequence[int]) -> DataFrame:
+    """Rows at zero-based ``positions`` of ``df`` sorted by the ``order`` columns (nulls first), with ``position``.
+
+    A bounded sample of the sort keys tells between which keys a wanted position should lie. One pass
+    counts the rows below and inside these key ranges; ranges that miss their position are widened. Only
+    the rows inside are sorted and numbered. Positions beyond the last row give no row.
+    """
+    total = df.count()
+    wanted = sorted({int(p) for p in positions if 0 <= int(p) < total})
+    if not wanted:
+        return df.sparkSession.createDataFrame([], T.StructType([T.StructField("position", T.LongType())] + df.schema.fields))
+    shared_dir(df.sparkSession)
+    key = F.struct(*order)
+    # One row with about SAMPLED_KEYS keys, whatever the size of the table.
+    sample = (df.select(key.alias("key")).sample(min(1.0, SAMPLED_KEYS / total), seed=1)
+              .agg(F.sort_array(F.collect_list("key")).alias("keys")).checkpoint())
+    size, keys = sample.select(F.size("keys")).first()[0], sample.scalar()
+    margin = 2 * size ** 0.5 + 1
+    while True:
+        ranges = _key_ranges(wanted, total, size, margin)
+        low = [key >= F.element_at(keys, a + 1) if a > 0 else F.lit(True) for a, _ in ranges]
+        inside = [at_least & (key < F.element_at(keys, b + 1) if b < size else F.lit(True)) for at_least, (_, b) in zip(low, ranges)]
+        counts = df.agg(*[F.count_if(~c) for c in low], *[F.count_if(c) for c in inside]).first()
+        below, held = counts[:len(ranges)], counts[len(ranges):]
+        if all(any(n <= p < n + k for n, k in zip(below, held)) for p in wanted):
+            break
+        margin *= 4
+    # Ranges ascend and don't overlap, so a row's place among the picked rows tells its position.
+    places, before = {}, 0
+    for n, k in zip(below, held):
+        places |= {before + p - n: p for p in wanted if n <= p < n + k}
+        before += k
+    picked = _numbered(df.where(reduce(or_, inside)), order).where(F.col("_place").isin(list(places)))
+    position = F.element_at(F.create_map(*[F.lit(v).cast("long") for pair in places.items() for v in pair]), F.col("_place"))
+    return picked.select(position.alias("position"), *df.columns)
+
+
+def _key_ranges(wanted: Sequence[int], total: int, size: int, margin: float) -> list[tuple[int, int]]:
+    """Half-open ranges of places in a sorted sample of ``size`` keys around each wanted position; overlapping ones are joined."""
+    ranges = []
+    for p in wanted:
+        a, b = max(int(p / total * size - margin), 0), min(int(p / total * size + margin) + 1, size)
+        if ranges and a <= ranges[-1][1]:
+            a = ranges.pop()[0]
+        ranges.append((a, b))
+    return ranges
+
+
+def _numbered(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` with each row's place in the sorted order as ``_place``.
 
     A global sort numbers the rows within each sorted partition; the partitions
     start after the rows of those before them. No step holds all rows in one task.
     """
-    wanted = sorted({int(p) for p in positions if int(p) >= 0})
-    spark = df.sparkSession
-    if not wanted:
-        return spark.createDataFrame([], T.StructType(
-            [T.StructField("position", T.LongType())] + df.schema.fields))
-    shared_dir(spark)
     # Checkpointed so that the counts and the numbering see one sort.
     ranked = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
@@ -238,9 +284,7 @@ def select_rows(df: DataFrame, order: Sequence[Column | str], positions: Sequenc
     starts = (ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
               .select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    numbered = ranked.join(F.broadcast(starts), "_pid").withColumn(
-        "position", (F.col("_start") + local).cast("long"))
-    return numbered.where(F.col("position").isin(wanted)).select("position", *df.columns)
+    return ranked.join(F.broadcast(starts), "_pid").withColumn("_place", F.col("_start") + local)
 
 
 def row_details(row: DataFrame) -> DataFrame:

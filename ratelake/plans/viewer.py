@@ -113,8 +113,7 @@ def select_rows(spark: SparkSession, root: str,
                 positions: Sequence[int] = SELECT_POSITIONS) -> DataFrame:
     """Position reports at zero-based positions of a fixed order (NULLs first)."""
     (reports,) = inputs(spark, root, "position_reports")
-    order = [F.col(c).asc_nulls_first() for c in SELECT_ORDER]
-    return explore.select_rows(reports, order, positions)
+    return explore.select_rows(reports, SELECT_ORDER, positions)
 
 
 def row_details(spark: SparkSession, root: str, position: int = 100) -> DataFrame:

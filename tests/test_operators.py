@@ -323,6 +323,20 @@ def test_select_rows_equals_a_sorted_list(spark):
     assert [tuple(r) for r in got] == [(p, *ranked[p]) for p in (0, 5, 499)]
 
 
+def test_select_rows_around_nulls_and_a_hot_key(spark, monkeypatch):
+    """A third of all rows share one key, so the first key ranges miss some positions and have to widen."""
+    monkeypatch.setattr(explore, "SAMPLED_KEYS", 400)
+    df = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 != 1, F.col("id") % 5_000).cast("double").alias("k"),
+        F.col("id").cast("string").alias("name")).repartition(5)
+    ranked = sorted(map(tuple, df.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    positions = [0, 399, 400, 410, 9_000, 10_500, 20_000, 29_999, 30_000, -1]
+    for order in (["k", "name"], ["k"]):
+        got = {r["position"]: (r["k"], r["name"]) for r in explore.select_rows(df, order, positions).collect()}
+        assert set(got) == {p for p in positions if 0 <= p < 30_000}
+        assert all(row[:len(order)] == ranked[p][:len(order)] for p, row in got.items())
+
+
 def test_domains_of_a_column_with_many_values(spark):
     df = spark.range(1500).select(F.col("id").cast("string").alias("c"))
     assert explore.category_domains(df, max_values=2000).count() == 1500
