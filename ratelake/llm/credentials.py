@@ -238,7 +238,10 @@ def redact(text: str | None, formats: Formats, mark: str = "[secret]") -> str |
 
 
 def redact_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
-    """``docs`` with secrets replaced in ``text``; ``n_chars``, where present, follows the new text."""
+    """``docs`` with secrets replaced in ``text``; ``n_chars``, where present, follows the new text.
+
+    Every row stays, repeated ones included; null and empty texts stay as they are.
+    """
 
     def start():
         def step(batch):

@@ -55,15 +55,18 @@ def shard_of(key: Column, tree: Tree) -> Column:
     return place
 
 
-def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 40, added: int = 0) -> DataFrame:
     """doc_id, size, text_crc32, law, shard, slot and grown_shard of every row of ``docs`` (doc_id, text).
 
-    doc_id and the number of shards alone decide the shard (law ``key``). ``size`` is the text's
+    doc_id and the number of shards alone decide the shard (law ``key``): ``shards`` in the first layout and
+    ``added`` ones since. With one more added shard, rows move only into it. ``size`` is the text's
     UTF-8 bytes plus 16, 16 for a null text. ``slot`` numbers a shard's rows from 0 without gaps;
     ``grown_shard`` is the shard once there is one more. Repeated rows get slots of their own, and
     null ids share a shard. Other columns are not read.
     """
     tree = even_tree(shards)
+    for _ in range(added):
+        tree = with_new_shard(tree)
     key = F.col("doc_id")
     placed = docs.select(
         F.col("doc_id").cast("long"), (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),

@@ -23,21 +23,27 @@ from ratelake.llm.common import filter_slices, map_slices
 
 THRESHOLD = 0.3
 #: Closed word classes of the languages that the grammar knows (English, French, German, Spanish).
-THREATS = "kill hurt destroy beat burn shoot stab tuer frapper brûler töten schlagen umbringen matar golpear quemar".split()
+THREATS = "kill murder hurt destroy beat burn shoot stab tuer assassiner frapper brûler töten ermorden schlagen umbringen matar asesinar golpear quemar".split()
+#: Threats that are under way, as in "I'm killing you".
+ACTS = "killing murdering stabbing".split()
 TARGETS = "you he she him her they them tu te toi vous ils du dich dir ihr euch sie tú ti usted ustedes ellos".split()
 POSSESSIVES = "your ton votre".split()
 #: A speaker, a word for the future, and words that say both.
-SPEAKERS = "i i'm we we're je nous ich wir yo nosotros".split()
+SPEAKERS = "i we je nous ich wir yo nosotros".split()
+ACTING = "i'm we're".split()
 FUTURE = "will gonna going allons werden vamos".split()
 VOWS = "i'll we'll vais werde voy".split()
 NEGATIONS = "not no never isn't aren't don't without pas jamais sans nicht kein keine nie ohne nunca sin".split()
 REPORTS = "said says called wrote quoted claimed dit appelé écrit sagte nannte schrieb dijo llamó escribió".split()
 TAGS = {**dict.fromkeys(THREATS, "threat"), **dict.fromkeys(TARGETS, "target"),
         **dict.fromkeys(POSSESSIVES, "owner"), **dict.fromkeys(SPEAKERS, "speaker"), **dict.fromkeys(FUTURE, "future"),
-        **dict.fromkeys(VOWS, "vow"), **dict.fromkeys(NEGATIONS, "negation"), **dict.fromkeys(REPORTS, "report")}
+        **dict.fromkeys(VOWS, "vow"), **dict.fromkeys(ACTING, "acting"), **dict.fromkeys(ACTS, "act"),
+        **dict.fromkeys(NEGATIONS, "negation"), **dict.fromkeys(REPORTS, "report")}
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 LETTERS = re.compile(r"[^\W\d_]+")
-CLAUSE_END = re.compile(r"[.!?;:\n]")
+#: A comma ends a clause where a person follows it ("I never liked it, you fool"), but not after a reporting verb.
+CLAUSE_END = re.compile(r"[.!?;:\n,](?:(?<!,)|" + "".join(f"(?<!{verb},)" for verb in REPORTS)
+                        + rf"(?=\s+(?:{'|'.join([*TARGETS, *SPEAKERS, *ACTING, *VOWS])})\b))")
 
 
 @dataclass(frozen=True)
@@ -61,11 +67,12 @@ def compose(parts: list[Transducer], tags: list[str]) -> dict:
 
 #: "I will kill you": a vow, then a threat and a person in either order. A negation takes the vow back.
 VOWED = Transducer({(0, "speaker"): 1, (1, "future"): 2, (0, "vow"): 2, (1, "vow"): 2, (2, "negation"): 0,
-                    (2, "threat"): 3, (3, "target"): 5, (2, "target"): 4, (4, "threat"): 5, (4, "negation"): 0}, 6)
+                    (2, "threat"): 3, (3, "target"): 5, (2, "target"): 4, (4, "threat"): 5, (4, "negation"): 0,
+                    (0, "acting"): 6, (1, "acting"): 6, (6, "future"): 2, (6, "negation"): 0, (6, "act"): 3, (2, "act"): 3}, 7)
 #: Insult; threat at a target; target; negation before an insult; reported speech before an insult; vowed threat.
 PARTS = [after("insult"), Transducer({(0, "threat"): 1, (1, "target"): 2, (1, "owner"): 2}, 3),
          Transducer({(0, "target"): 1, (0, "owner"): 1}, 2), after("negation", "insult"), after("report", "insult"), VOWED]
-GRAMMAR = compose(PARTS, ["insult", "threat", "target", "owner", "speaker", "future", "vow", "negation", "report"])
+GRAMMAR = compose(PARTS, ["insult", "threat", "target", "owner", "speaker", "future", "vow", "acting", "act", "negation", "report"])
 #: Probability that a text with a clause of the pattern is toxic, before labels are seen. Negated and reported
 #: insults, and threat verbs as in "he beat them 3-1", are ordinary until labels say otherwise.
 PRIORS = {"reported": 0.05, "negated": 0.05, "aimed": 0.9, "insult": 0.8, "threat": 0.05, "vowed": 0.5}
@@ -171,7 +178,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 6000) -> ToxicityModel
     """Learn the lexicon and the pattern weights from labelled documents (doc_id, text; doc_id, toxic).
 
     The sample is bounded: about ``most`` labelled documents, a third of them toxic if there are so
-    many, chosen by a hash of doc_id. Equal texts count once. Without labels,
+    many, chosen by a hash of doc_id. Equal texts count once, as toxic if any of them is. Without labels,
     the lexicon is empty and the weights are the priors.
     """
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
@@ -182,7 +189,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 6000) -> ToxicityModel
     share = F.when(F.col("toxic") == 1, 1e6 * most / 3 / max(marked, 1)).otherwise(1e6 * most * 2 / 3 / max(total - marked, 1))
     chosen = known.where(draw < share)
     rows = (docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).join(F.broadcast(chosen), "doc_id")
-            .select("toxic", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["text"]).collect())
+            .select("toxic", F.coalesce("text", F.lit("")).alias("text")).groupBy("text").agg(F.max("toxic").alias("toxic")).collect())
     half = {y: [_features(r["text"]) for r in rows if r["toxic"] == y] for y in (0, 1)}
     lexicon = induce_lexicon(half[1], half[0]) if half[1] and half[0] else []
     matcher = ClauseMatcher(lexicon)
@@ -218,7 +225,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score below ``threshold``."""
+    """The rows of ``docs``, with all their columns, that score below ``threshold``.
+
+    Null and empty texts score the base rate, so they stay. Repeated rows stay or go together.
+    """
 
     def start():
         matcher = model.matcher()
