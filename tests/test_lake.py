@@ -69,6 +69,26 @@ def test_restart_after_each_stop_point_equals_uninterrupted(spark, small, tmp_pa
         assert _rows(curve.read()) == yields
 
 
+def test_chunks_do_not_grow_with_the_number_of_runs(spark, lake):
+    catalog = spark.createDataFrame([("S", 1, "market", "true")], "series_id string, line_no int, feed string, active string")
+    catalog = catalog.select([F.col(f.name) if f.name in catalog.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in schemas.INPUTS["series_catalog"]])
+    day = dt.datetime(2024, 1, 1)
+    rows = [(k, "S", f"{day + dt.timedelta(k):%Y-%m-%d}", str(k), day + dt.timedelta(k)) for k in range(40)]
+    quotes = spark.createDataFrame(rows, "run_id long, series_id string, date string, value string, fetched_at timestamp_ntz")
+    assert len(ingest.fetch_chunks(quotes)) == ingest.CHUNKS
+    table = lake_table(spark, lake, "us_market_data")
+
+    def load(fetched, **limit):
+        return ingest.load_in_chunks(spark, fetched, catalog, table, inc.ingest_market, None, **limit)
+    early = quotes.where("run_id < 30")
+    assert load(early, max_chunks=2) == 2 and load(early) > 0 and load(early) == 0
+    assert table.read().count() == 30
+    # Fetches that came since are loaded, also those of a run that had begun.
+    assert load(quotes) > 0 and load(quotes) == 0
+    assert sorted(r["value"] for r in table.read().collect()) == list(range(40))
+
+
 def test_full_reload_is_idempotent(spark, small, lake):
     first = _rows(ingest.ingest_full_reload(spark, small, lake=lake))
     assert _rows(ingest.ingest_full_reload(spark, small, lake=lake)) == first
