@@ -410,3 +410,22 @@ def test_row_details(spark):
                                 "a string, b date, c timestamp_ntz, d long")
     assert [tuple(r) for r in explore.row_details(row).collect()] == [
         ("a", " Ab "), ("b", "2024-01-02"), ("c", "2024-01-02 03:04:05.000000"), ("d", None)]
+
+
+def test_volatility_is_exact_after_a_burst_and_needs_full_windows(spark):
+    """A window of equal changes has no volatility, whatever came before; null changes leave a gap."""
+    import statistics
+    values = [1.0, 1e6, 3.0, 3.5, 4.0, 4.5, 5.0, 5.0, 7.0]
+    day = dt.date(2024, 1, 1)
+    rows = [(s, day + dt.timedelta(k), v, c) for s, c in (("A", "RATE"), ("B", "EQUITY"))
+            for k, v in enumerate(values if s == "A" else [2.0, 4.0, -1.0, 2.0, 4.0, 8.0, 24.0])]
+    market = spark.createDataFrame(rows, "series_id string, date date, value double, asset_class string")
+    plan = spreads.realized_volatility(market, (3,))
+    got = {(r["instrument"], (r["date"] - day).days): (r["realized_vol"], r["realized_vol_bp"]) for r in plan.collect()}
+    changes = [b - a for a, b in zip(values, values[1:])]
+    expected = {k: statistics.stdev(changes[k - 3:k]) * 252 ** 0.5 for k in range(3, 9)}
+    assert sorted(got) == [("A", k) for k in expected] + [("B", 6)]
+    for k, vol in expected.items():
+        assert got["A", k] == pytest.approx((vol, vol * 100), rel=1e-9)
+    assert got["A", 5][0] == 0.0 and got["B", 6][1] is None
+    assert "stddev" not in plan._jdf.queryExecution().toString()
