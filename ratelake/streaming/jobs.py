@@ -51,7 +51,8 @@ def _apply_arrivals(batch: DataFrame, batch_name: str, table: LakeTable, arrived
                     from_all: Callable[[DataFrame], DataFrame]) -> None:
     """Bring ``table`` to what one load of all fetched rows seen so far would store.
 
-    ``batch`` holds usable fetched rows; ``arrived`` keeps all of them, with their fetch time. Series
+    ``batch`` holds usable fetched rows; ``arrived`` keeps all of them, with their fetch time. Later
+    steps read the batch from there, so that its texts are parsed once. Series
     whose fetches are all later than those seen before go through ``in_order``, which gives the rows
     to append. A fetch split over micro-batches, or one that arrives late, can change what earlier
     rows stored: its series are computed again by ``from_all`` from every row that arrived.
@@ -61,6 +62,7 @@ def _apply_arrivals(batch: DataFrame, batch_name: str, table: LakeTable, arrived
     seen = arrived.stored_marks()
     # Kept before the table changes: if this run stops in between, the repeated batch counts as late.
     arrived.append(batch, batch_id=batch_name)
+    batch = arrived.read_batch(batch_name)
     if seen is None:
         table.append(in_order(batch), batch_id=batch_name)
         return
@@ -92,18 +94,15 @@ def stream_market_ingest(spark: SparkSession, source_dir: str, catalog: DataFram
                         "series_id string, fetched_at timestamp_ntz, date date, value double")
 
     def appended(rows: DataFrame, marks: DataFrame | None = None) -> DataFrame:
-        new = inc.apply_fetches_in_order(rows, ["series_id"], marks)
-        return inc.market_output(new.select("series_id", "date", "value"), catalog, load_time)
-
-    def from_all(rows: DataFrame) -> DataFrame:
-        whole = rows.groupBy("series_id", "fetched_at", "date").agg(F.max("value").alias("value"))
-        return appended(whole)
+        # Only one fetch appends a date of a series, so its repeated rows are merged last, when few are left.
+        new = (inc.apply_fetches_in_order(rows, ["series_id"], marks)
+               .groupBy("series_id", "date").agg(F.max("value").alias("value")))
+        return inc.market_output(new, catalog, load_time)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = inc.market_fetch_rows(batch, catalog).persist()
+        rows = inc.market_quotes(batch, catalog).withColumnRenamed("number", "value")
         _apply_arrivals(rows, commit_id(checkpoint, batch_id), table, arrived,
-                        lambda new: appended(new, table.stored_marks()), from_all)
-        rows.unpersist()
+                        lambda new: appended(new, table.stored_marks()), appended)
 
     _run(_read_files(spark, source_dir, schemas.QUOTE_FETCHES, files_per_batch), handle,
          checkpoint)

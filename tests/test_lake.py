@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratelake import schemas
 from ratelake.operators import incremental as inc
@@ -105,6 +106,13 @@ def test_upsert_merge_twice_changes_nothing(spark, small):
     assert keys.where("count > 1").count() == 0
 
 
+def test_one_batch_can_be_read_alone(spark, tmp_path):
+    table = LakeTable(spark, str(tmp_path / "t"), T.StructType.fromDDL("k string, n int"), ["k"])
+    for name, rows in (("a", [("x", 1), ("y", 2)]), ("b", [("x", 3)])):
+        table.append(spark.createDataFrame(rows, "k string, n int"), batch_id=name)
+    assert _rows(table.read_batch("b")) == [repr(("x", 3))] and table.read_batch("c").count() == 0
+
+
 def test_streaming_market_ingest_replay_adds_nothing(spark, small, tmp_path):
     quotes = read_input(spark, small, "quote_fetches")
     catalog = read_input(spark, small, "series_catalog")
