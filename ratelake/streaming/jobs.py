@@ -123,13 +123,12 @@ def stream_vintage_ingest(spark: SparkSession, source_dir: str, catalog: DataFra
         return inc.release_output(inc.first_deliveries(rows), catalog, load_time)
 
     def in_order(rows: DataFrame) -> DataFrame:
-        stored = table.read().select(*release).join(rows.select("series_id").distinct(), "series_id", "left_semi")
-        return from_all(rows.join(stored, release, "left_anti"))
+        new = inc.first_deliveries(rows).join(table.read().select(*release), release, "left_anti")
+        return inc.release_output(new, catalog, load_time)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = inc.release_rows(batch, catalog).persist()
-        _apply_arrivals(rows, commit_id(checkpoint, batch_id), table, arrived, in_order, from_all)
-        rows.unpersist()
+        _apply_arrivals(inc.usable_releases(batch, catalog), commit_id(checkpoint, batch_id),
+                        table, arrived, in_order, from_all)
 
     _run(_read_files(spark, source_dir, schemas.RELEASE_FETCHES, files_per_batch), handle,
          checkpoint)
