@@ -1,12 +1,13 @@
 """Text likelihood by a hashed maximum-entropy model of words.
 
 A word's probability is that of its class, given the words before it, times its share of the class.
-The classes come from a softmax over hashed features: single earlier words (with skips) and pairs.
-Frequent words have classes by the company they keep. All others share the last class, in which
-their own count decides, so the vocabulary has no limit.
+A class is reached by yes-or-no decisions, each by the weights of hashed features: single earlier words
+(with skips) and pairs. The first decision is whether the word is frequent. Frequent words then have
+classes by the company they keep, in halves of halves. All others share the last class, in which their
+own count decides, so the vocabulary has no limit.
 
-Training passes over the texts in Spark tasks: word counts, the words' company, and then one gradient
-update for each part of the documents. What a task sends on is merged over its texts first.
+Training passes over the texts in Spark tasks: word counts, the words' company, and then the weights.
+What a task sends on is merged over its texts first.
 """
 
 from __future__ import annotations
@@ -25,14 +26,18 @@ from ratelake.llm.common import gather_tasks, map_slices, stored
 #: Words with a place in the model's classes: the most frequent ones.
 FREQUENT = 1 << 16
 CLASSES = 64
-#: Rows of hashed features.
-ROWS = 1 << 12
+#: Rows of hashed features, as a power of two: as many as there are frequent words.
+ROW_BITS = 16
 #: How far back the features look, and the numbers that describe a word's company.
-REACH, COMPANY = 3, 16
-#: Gradient updates; each takes its own part of the training texts.
-UPDATES, RATE, PRIOR = 8, 0.5, 5.0
-#: Words scored at once, and distinct words that a task keeps in memory.
-BLOCK, KEPT = 1 << 13, 500_000
+REACH, COMPANY = 3, 18
+#: Bits in which a sum of company numbers is kept.
+FIELD = 17
+#: Curvature that every weight starts with: the more, the less a rare feature counts.
+PRIOR = 2.0
+#: Words scored at once, distinct words that a task keeps in memory, and words that it counts at once.
+BLOCK, KEPT, COUNTED = 1 << 11, 500_000, 1 << 22
+#: Weights sent on together.
+PART = 1 << 12
 #: The end of a text, as a word that no text holds.
 END = b"\n"
 
@@ -58,8 +63,8 @@ class Model(NamedTuple):
     total: int  # all training words
     distinct: int
     classes: np.ndarray  # class of each rank, then the class of all other words
-    shares: np.ndarray  # log of each class's share of all words
-    weights: np.ndarray  # hashed feature rows x classes
+    odds: np.ndarray  # log odds of each decision over all words
+    weights: np.ndarray  # for each hashed feature row, what it adds to the log odds of each decision
 
     @property
     def base(self) -> float:
@@ -72,6 +77,20 @@ class Model(NamedTuple):
         return float(np.log10(self.total - self.counts.sum() + 0.5 * (self.distinct - len(self.counts) + 1)))
 
 
+def _decisions() -> tuple[np.ndarray, np.ndarray]:
+    """The decisions that lead to each class, and their answers: 1, -1, or 0 where the class is reached before."""
+    depth, names = CLASSES.bit_length() - 1, np.arange(CLASSES)
+    taken, answers = np.zeros((depth + 1, CLASSES + 1), np.int64), np.zeros((depth + 1, CLASSES + 1), np.float32)
+    answers[0] = np.append(np.full(CLASSES, -1), 1)
+    for k in range(depth):
+        taken[k + 1, :-1] = (1 << k) + (names >> (depth - k))
+        answers[k + 1, :-1] = (names >> (depth - 1 - k) & 1) * 2 - 1
+    return taken, answers
+
+
+DECISIONS, ANSWERS = _decisions()
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Lower-case words (A-Z only), separated by ASCII white space, and the end."""
     return [*(text or "").encode("utf-8").lower().split(), END]
@@ -96,65 +115,88 @@ def _rows(before: list[np.ndarray]) -> np.ndarray:
     found = np.empty((len(features), len(before[0])), np.int64)
     for k, values in enumerate(features):
         x = (values.astype(np.uint64) * np.uint64(len(features)) + np.uint64(k + 1)) * np.uint64(0x9E3779B97F4A7C15)
-        found[k] = ((x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(52)
-    return found % ROWS
-
+        found[k] = ((x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - ROW_BITS)
+    return found
 
-def _class_logits(rows: np.ndarray, model: Model) -> np.ndarray:
-    """Each class's unscaled log-probability in each context.
 
-    They stay far below the limits of 32-bit numbers, since an update moves a weight by less than RATE.
-    """
-    logits = model.weights[rows[0]]
-    for row in rows[1:]:
-        logits += model.weights[row]
-    logits += model.shares
-    return logits
+def _log_odds(rows: np.ndarray, classes: np.ndarray, model: Model) -> tuple[list[np.ndarray], np.ndarray]:
+    """The weights behind each decision that leads to the words' classes, and its log odds in their contexts."""
+    taken = DECISIONS[:, classes]
+    cells = [row * CLASSES + taken for row in rows]
+    odds = model.odds[taken]
+    for cell in cells:
+        odds += model.weights.take(cell)
+    return cells, odds
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
     """(word, n): the code and count of every distinct word."""
 
     def start(send: Callable):
-        codes, counts = Codes(np.empty(0, np.int64)), {}
+        codes, found = Codes(np.empty(0, np.int64)), []
 
         def flush():
-            send({"word": np.fromiter(counts.keys(), np.int64, len(counts)), "n": np.fromiter(counts.values(), np.int64, len(counts))})
-            counts.clear()
+            words, n = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
+            send({"word": words, "n": n})
+            found.clear()
 
         def add(batch):
-            values, n = np.unique(_coded(batch.column("text").to_pylist(), codes)[0], return_counts=True)
-            for word, k in zip(values.tolist(), n.tolist()):
-                counts[word] = counts.get(word, 0) + k
-            if len(counts) >= KEPT:
+            found.append(_coded(batch.column("text").to_pylist(), codes)[0])
+            if sum(map(len, found)) >= COUNTED:
                 flush()
         return add, flush
 
     return gather_tasks(docs.select("text"), start, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _company(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
+def _ranked(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(ranks): the ranks of each text's words, -1 for words that aren't frequent."""
+
+    def start():
+        codes = Codes(frequent)
+
+        def step(batch):
+            found, sizes = _coded(batch.column("text").to_pylist(), codes)
+            ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+            return {"ranks": pa.ListArray.from_arrays(ends, pa.array(np.maximum(found, -1), pa.int32()))}
+        return step
+
+    return map_slices(docs.select("text"), start, "ranks array<int>")
+
+
+def _contexts(batch: pa.RecordBatch, known: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """``_earlier`` for texts as ``_ranked`` gives them."""
+    texts = batch.column("ranks")
+    return _earlier(texts.flatten().to_numpy().astype(np.int64), texts.value_lengths().to_numpy(), known)
+
+
+def _company(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
     """For each frequent word, the mean random code of the words before and after it."""
     known = len(frequent)
-    signs = np.random.default_rng(7).choice([-1.0, 1.0], (known + 2, COMPANY))
+    # The numbers are 0 or 1. One float sums three of them exactly, each in a field of its own.
+    fields = np.arange(3) * FIELD
+    tossed = np.random.default_rng(7).integers(0, 2, (COMPANY // 3, known + 2, 3))
+    packed = (tossed << fields).sum(axis=2).astype(np.float64)
 
     def start(send: Callable):
-        codes, sums = Codes(frequent), np.zeros((COMPANY, known + 1))
+        sums = np.zeros((COMPANY // 3, 3, known + 1), np.int64)
 
         def add(batch):
-            ranks, before = _earlier(*_coded(batch.column("text").to_pylist(), codes), known)
-            inside = before[0] <= known
-            for k in range(COMPANY):
-                sums[k] += np.bincount(ranks, signs[before[0], k], known + 1)
-                sums[k] += np.bincount(before[0][inside], signs[ranks[inside], k], known + 1)
+            ranks, before = _contexts(batch, known)
+            for at in range(0, len(ranks), 1 << FIELD - 2):
+                own, last = ranks[at:at + (1 << FIELD - 2)], before[0][at:at + (1 << FIELD - 2)]
+                for codes, total in zip(packed, sums):
+                    found = np.bincount(own, codes[last], known + 1) + np.bincount(last, codes[own], known + 2)[:-1]
+                    total += found.astype(np.int64) >> fields[:, None] & (1 << FIELD) - 1
 
         def finish():
-            at = np.flatnonzero(sums.any(axis=0)[:known])
-            send({"word": at, **{f"s{k}": sums[k][at] for k in range(COMPANY)}})
+            found = sums.reshape(COMPANY, -1)[:, :known]
+            at = np.flatnonzero(found.any(axis=0))
+            send({"word": at, **{f"s{k}": found[k][at] for k in range(COMPANY)}})
         return add, finish
 
     columns = [f"s{k}" for k in range(COMPANY)]
-    table = gather_tasks(docs.select("text"), start, "word int, " + ", ".join(f"{c} double" for c in columns))
+    table = gather_tasks(texts, start, "word int, " + ", ".join(f"{c} long" for c in columns))
     found = table.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()  # a row for each frequent word
     company = np.zeros((known, COMPANY))
     company[found["word"]] = found[columns]
@@ -162,7 +204,10 @@ def _company(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
 
 
 def split_by_company(company: np.ndarray, counts: np.ndarray, classes: int = CLASSES) -> np.ndarray:
-    """A class for each word: all words are halved again and again along the direction in which their company differs most."""
+    """A class for each word: all words are halved again and again along the direction in which their company differs most.
+
+    The binary digits of a class tell the halves, the first one first.
+    """
     vectors = company / np.maximum(counts, 1)[:, None]
     found = np.zeros(len(counts), np.int64)
     for _ in range(int(np.log2(classes))):
@@ -175,39 +220,66 @@ def split_by_company(company: np.ndarray, counts: np.ndarray, classes: int = CLA
             order = np.argsort(centred @ direction, kind="stable")
             halves[own[order[np.cumsum(weight[order]) - weight[order] / 2 > 0.5]]] += 1
         found = halves
-    return np.unique(found, return_inverse=True)[1]
+    return found
+
+
+def _overall_odds(mass: np.ndarray) -> np.ndarray:
+    """Log odds of each decision, given how much all words of each class count."""
+    yes, no = (np.bincount(DECISIONS.ravel(), (mass * (ANSWERS == answer)).ravel(), CLASSES) for answer in (1, -1))
+    # Where one side has no words, the other one is certain.
+    return np.clip(np.log(np.maximum(yes, 1e-40)) - np.log(np.maximum(no, 1e-40)), -80, 80).astype(np.float32)
 
 
-def _gradient(docs: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """How often each class followed each feature row, and how often the model expects it to."""
-    shape = model.weights.shape
+def _fit(rows: np.ndarray, classes: np.ndarray, model: Model, curvature: np.ndarray) -> None:
+    """Move the weights towards the decisions that these words took, each by its gradient over its curvature so far."""
+    for at in range(0, len(classes), BLOCK):
+        own = classes[at:at + BLOCK]
+        cells, odds = _log_odds(rows[:, at:at + BLOCK], own, model)
+        answers = ANSWERS[:, own]
+        missed = 1 / (1 + np.exp(answers * odds))
+        bend, gradient = (missed * (1 - missed) * np.abs(answers)).ravel(), (missed * answers).ravel()
+        cells = [cell.ravel() for cell in cells]
+        for cell in cells:
+            np.add.at(curvature, cell, bend)
+        for cell in cells:
+            np.add.at(model.weights, cell, gradient / (curvature.take(cell) + np.float32(PRIOR)))
+
+
+def _weights(texts: DataFrame, model: Model) -> np.ndarray:
+    """The weights of all features: each task fits its own texts, and the mean goes by how much each task knows of a weight."""
+    size = CLASSES << ROW_BITS
 
     def start(send: Callable):
-        codes, seen, expected = Codes(model.frequent), np.zeros(shape), np.zeros(shape)
+        curvature = np.zeros(size, np.float32)
+        own = model._replace(weights=np.zeros(size, np.float32))
 
         def add(batch):
-            ranks, before = _earlier(*_coded(batch.column("text").to_pylist(), codes), len(model.frequent))
-            features = _rows(before)
-            seen.reshape(-1)[:] += np.bincount((features * shape[1] + model.classes[ranks]).ravel(), minlength=seen.size)
-            for at in range(0, len(ranks), BLOCK):
-                rows = features[:, at:at + BLOCK]
-                chances = np.exp(_class_logits(rows, model))
-                chances /= chances.sum(axis=1, keepdims=True)
-                for row in rows:
-                    order = np.argsort(row.astype(np.uint16), kind="stable")
-                    first = np.flatnonzero(np.diff(row[order], prepend=-1))
-                    expected[row[order[first]]] += np.add.reduceat(chances[order], first)
+            ranks, before = _contexts(batch, len(model.frequent))
+            _fit(_rows(before), model.classes[ranks], own, curvature)
 
         def finish():
-            at = np.flatnonzero(expected)
-            send({"cell": at, "seen": seen.reshape(-1)[at], "expected": expected.reshape(-1)[at]})
+            # Three digits are enough for a mean; the root keeps large curvatures within 16 bits.
+            for part in range(0, size, PART):
+                known = curvature[part:part + PART]
+                if known.any():
+                    send({"part": [part], "weights": [own.weights[part:part + PART].astype(np.float16).tobytes()],
+                          "curvature": [np.sqrt(known).astype(np.float16).tobytes()]})
         return add, finish
 
-    table = gather_tasks(docs.select("text"), start, "cell int, seen double, expected double")
-    found = table.groupBy("cell").agg(F.sum("seen").alias("seen"), F.sum("expected").alias("expected")).toPandas()  # a row for each weight
-    sums = np.zeros((2, shape[0] * shape[1]))
-    sums[:, found["cell"]] = found[["seen", "expected"]].T
-    return sums[0].reshape(shape), sums[1].reshape(shape)
+    def mean(found: pa.Table) -> pa.Table:
+        total, known = np.zeros(PART), np.zeros(PART)
+        for weights, curvature in zip(found["weights"], found["curvature"]):
+            share = np.frombuffer(curvature.as_buffer(), np.float16).astype(np.float64) ** 2
+            total += share * np.frombuffer(weights.as_buffer(), np.float16)
+            known += share
+        merged = (total / np.where(known > 0, known, 1)).astype(np.float32)
+        return pa.table({"part": pa.array([found["part"][0].as_py()], pa.int32()), "weights": pa.array([merged.tobytes()], pa.binary())})
+
+    table = gather_tasks(texts, start, "part int, weights binary, curvature binary")
+    weights = np.zeros(size, np.float32)
+    for row in table.groupBy("part").applyInArrow(mean, "part int, weights binary").collect():  # as large as the model
+        weights[row["part"]:row["part"] + PART] = np.frombuffer(row["weights"], np.float32)
+    return weights
 
 
 def learn(docs: DataFrame) -> tuple[Model, DataFrame]:
@@ -219,22 +291,17 @@ def learn(docs: DataFrame) -> tuple[Model, DataFrame]:
     sums = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
     frequent, own = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-    classes = split_by_company(_company(docs, frequent), own) if len(own) else np.empty(0, np.int64)
-    rare = int(classes.max(initial=-1)) + 1
-    mass = np.append(np.bincount(classes, own + 0.5, rare), sums["total"] - own.sum() + 0.5 * (sums["distinct"] - len(own) + 1))
-    model = Model(frequent, own, sums["total"], sums["distinct"], np.append(classes, rare),
-                  np.log(mass / mass.sum()).astype(np.float32), np.zeros((ROWS, rare + 1), np.float32))
-    for k in range(UPDATES if len(own) else 0):
-        part = docs.where(F.pmod(F.xxhash64("text"), F.lit(UPDATES)) == k)
-        seen, expected = _gradient(part, model)
-        step = (seen - expected) / (np.maximum(seen, expected) + PRIOR)
-        model = model._replace(weights=(model.weights + RATE * step).astype(np.float32))
+    texts = stored(_ranked(docs, frequent), "ranked-words")
+    classes = split_by_company(_company(texts, frequent), own) if len(own) else np.empty(0, np.int64)
+    mass = np.append(np.bincount(classes, own + 0.5, CLASSES), sums["total"] - own.sum() + 0.5 * (sums["distinct"] - len(own) + 1))
+    model = Model(frequent, own, sums["total"], sums["distinct"], np.append(classes, CLASSES), _overall_odds(mass), np.zeros(0, np.float32))
+    model = model._replace(weights=_weights(texts, model))
     return model, counts
 
 
 def class_shares(model: Model) -> np.ndarray:
     """log10 of each frequent word's share of its class; last, that of any other word before its own count is added."""
-    mass = np.bincount(model.classes[:-1], model.counts + 0.5, len(model.shares))
+    mass = np.bincount(model.classes[:-1], model.counts + 0.5, CLASSES)
     return np.append(np.log10(model.counts + 0.5) - np.log10(mass[model.classes[:-1]]), -model.rare)
 
 
@@ -244,8 +311,9 @@ def word_logs(codes: np.ndarray, sizes: np.ndarray, model: Model, inner: np.ndar
     found, features = inner[ranks], _rows(before)
     for at in range(0, len(ranks), BLOCK):
         own = model.classes[ranks[at:at + BLOCK]]
-        logits = _class_logits(features[:, at:at + BLOCK], model)
-        found[at:at + BLOCK] += (logits[np.arange(len(own)), own] - np.log(np.exp(logits).sum(axis=1))) / np.log(10)
+        answers = ANSWERS[:, own]
+        against = np.exp(-answers * _log_odds(features[:, at:at + BLOCK], own, model)[1]) * np.abs(answers)
+        found[at:at + BLOCK] -= np.log10((1 + against).prod(axis=0, dtype=np.float64))
     return found
 
 

@@ -65,3 +65,10 @@ def test_model_beats_counts_on_held_out_texts(spark, monkeypatch):
             own = math.log10(known[word] + 0.5) if codes[at] < 0 else 0
             chances.append(10 ** (likelihood.word_logs(codes, sizes, model, inner)[at] + own))
         assert sum(chances) == pytest.approx(1, abs=1e-5)
+
+
+def test_frequent_words_keep_features_of_their_own():
+    known = np.arange(20_000)
+    rows = likelihood._rows([known, known, known])
+    # Hashed evenly, 20,000 words over as many rows as there are frequent words share few of them.
+    assert all(len(np.unique(row)) > 16_000 for row in rows) and rows.max() < likelihood.FREQUENT
