@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratelake.operators import backtest, comovement, curves
@@ -108,6 +109,17 @@ def test_flat_series_have_no_correlation(spark):
     assert found["flat"] == [None] * 5 and found["same"] == pytest.approx([1.0] * 5) and len(found["signed"]) == 1
 
 
+def test_long_series_are_correlated_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(comovement, "FRAMES", 7)
+    rng = np.random.default_rng(2)
+    days, (x, y) = [DAY + dt.timedelta(days=i) for i in range(40)], rng.normal(size=(2, 40)).cumsum(axis=1)
+    series = pa.table({"series_id": ["a"] * 40, "date": days, "x": x, "y": y}).take(rng.permutation(40))
+    got = comovement._rolling_correlation(series, 5)
+    assert got["date"].to_pylist() == days[4:]
+    assert got["correlation"].to_pylist() == pytest.approx([np.corrcoef(x[i:i + 5], y[i:i + 5])[0, 1] for i in range(36)])
+    assert len(comovement._rolling_correlation(series.slice(0, 4), 5)) == 0
+
+
 @pytest.mark.parametrize("job, sql", [(analytics.carry_rolldown, R.CARRY_AND_ROLLDOWN), (analytics.yield_correlation, R.CORRELATION_WITH_TEN_YEAR_YIELD)])
 def test_jobs_match_reference_sql(spark, small, job, sql):
     assert_same_rows(job(spark, small), small, sql)
