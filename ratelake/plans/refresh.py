@@ -1,9 +1,8 @@
 """The periodic update of the lake as one job.
 
-Newly fetched rows go into the raw tables. Then only what changed there reaches the fact tables: rows
-that are new or have another value, and, for indicators, all releases of the observations they belong
-to, since a new release also ends the validity of the one before. The comparison is with the fact
-tables themselves, so a run that stopped half-way is made up for by the next one.
+Newly fetched rows go into the raw tables. A fact table is then built anew from them, unless it holds
+their content already. The comparison is with the fact table itself, so a run that stopped half-way is
+made up for by the next one.
 """
 
 from __future__ import annotations
@@ -14,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.operators import models
-from ratelake.operators.incremental import upsert_by_key
 from ratelake.plans import ingest, marts
 from ratelake.plans.common import CUTOFF, LOAD_TIME, inputs, lake_dir, lake_table
 from ratelake.session import new_run_dir
 from ratelake.sources.lake import LakeTable
 
-OBSERVATION = ["series_id", "observation_date"]
 RAW = ("us_market_data", "us_treasury_yields", "us_economic_indicators")
 
 
@@ -29,27 +26,35 @@ def fact_tables(spark: SparkSession, lake: str) -> dict[str, LakeTable]:
             "fct_us_economic_indicators": LakeTable(spark, f"{lake}/mart/fct_us_economic_indicators", marts.FACT_INDICATORS)}
 
 
-def not_in(rows: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows whose ``columns`` aren't found together in ``stored``; nulls count as equal."""
-    return rows.join(stored.select(*columns), [rows[c].eqNullSafe(stored[c]) for c in columns], "left_anti")
+def content(rows: DataFrame, columns: list[str]) -> tuple:
+    """Number of rows and sum of their hashes over ``columns``: equal tables agree in both, in any order."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first())
 
 
 def update_market_fact(market: DataFrame, yields: DataFrame, fact: LakeTable) -> None:
-    """Bring the market fact table to what a rebuild from the raw tables gives."""
-    key = ["feed", "series_id", "date"]
-    changed = not_in(models.market_fact(market, yields), fact.read(), [*key, "value"])
-    if not changed.isEmpty():
-        fact.replace(upsert_by_key(fact.read(), changed, key), sort_within=key)
+    """Build the market fact table anew if the raw tables changed."""
+    key, rows = ["feed", "series_id", "date"], models.market_fact(market, yields)
+    if content(rows, [*key, "value"]) != content(fact.read(), [*key, "value"]):
+        fact.replace(rows, sort_within=key)
 
 
 def update_indicator_fact(indicators: DataFrame, fact: LakeTable) -> None:
-    """The same for the indicator fact table; validity intervals are closed anew only where a release came."""
-    new = not_in(models.stage_indicators(indicators), fact.read(), [*OBSERVATION, "realtime_start", "value"])
-    touched = new.select(*OBSERVATION).distinct()
-    if not touched.isEmpty():
-        again = models.indicator_fact(indicators.join(touched, OBSERVATION, "left_semi"))
-        kept = fact.read().join(touched, OBSERVATION, "left_anti")
-        fact.replace(kept.unionByName(again), sort_within=[*OBSERVATION, "realtime_start"])
+    """Build the indicator fact table anew if the raw table changed."""
+    key = ["series_id", "observation_date", "realtime_start"]
+    if content(models.stage_indicators(indicators), [*key, "value"]) != content(fact.read(), [*key, "value"]):
+        fact.replace(models.indicator_fact(indicators), sort_within=key)
+
+
+def load_fetched(spark: SparkSession, quotes: DataFrame, releases: DataFrame, catalog: DataFrame, lake: str,
+                 load_time: dt.datetime | None = LOAD_TIME) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Load fetched rows into the raw tables and bring the fact tables up to date; returns the raw tables."""
+    for load, fetched in ((ingest.load_market, quotes), (ingest.load_curve, quotes), (ingest.load_vintages, releases)):
+        load(spark, fetched, catalog, lake, load_time)
+    market, yields, indicators = (lake_table(spark, lake, name).read() for name in RAW)
+    facts = fact_tables(spark, lake)
+    update_market_fact(market, yields, facts["fct_us_market_data"])
+    update_indicator_fact(indicators, facts["fct_us_economic_indicators"])
+    return market, yields, indicators
 
 
 def refresh(spark: SparkSession, quotes: DataFrame, releases: DataFrame, catalog: DataFrame, lake: str,
@@ -59,14 +64,9 @@ def refresh(spark: SparkSession, quotes: DataFrame, releases: DataFrame, catalog
     The report has table_name, rows_before, rows_after and failed_tests (over all tables). Failing rows
     are stored in a folder of their own for each run. A refresh without new rows changes nothing.
     """
-    facts = fact_tables(spark, lake)
-    tables = {name: lake_table(spark, lake, name) for name in RAW} | facts
+    tables = {name: lake_table(spark, lake, name) for name in RAW} | fact_tables(spark, lake)
     before = {name: table.read().count() for name, table in tables.items()}
-    for load, fetched in ((ingest.load_market, quotes), (ingest.load_curve, quotes), (ingest.load_vintages, releases)):
-        load(spark, fetched, catalog, lake, load_time)
-    market, yields, indicators = (tables[name].read() for name in RAW)
-    update_market_fact(market, yields, facts["fct_us_market_data"])
-    update_indicator_fact(indicators, facts["fct_us_economic_indicators"])
+    market, _, indicators = load_fetched(spark, quotes, releases, catalog, lake, load_time)
     tests = marts.store_failures(spark, market, indicators, new_run_dir(spark, "data-tests"))
     failed = sum(count > 0 for _, count in tests)
     rows = [(name, before[name], table.read().count(), failed) for name, table in tables.items()]
@@ -78,5 +78,5 @@ def refresh_lake(spark: SparkSession, root: str, since: dt.datetime = CUTOFF, lo
     """Refresh a lake that holds all fetches before ``since`` with those from then on."""
     quotes, releases, catalog = inputs(spark, root, "quote_fetches", "release_fetches", "series_catalog")
     lake, late = lake_dir(spark, lake), F.col("fetched_at") >= F.lit(since)
-    refresh(spark, quotes.where(~late), releases.where(~late), catalog, lake, load_time)
+    load_fetched(spark, quotes.where(~late), releases.where(~late), catalog, lake, load_time)
     return refresh(spark, quotes.where(late), releases.where(late), catalog, lake, load_time)

@@ -94,10 +94,8 @@ def stream_market_ingest(spark: SparkSession, source_dir: str, catalog: DataFram
                         "series_id string, fetched_at timestamp_ntz, date date, value double")
 
     def appended(rows: DataFrame, marks: DataFrame | None = None) -> DataFrame:
-        # Only one fetch appends a date of a series, so its repeated rows are merged last, when few are left.
-        new = (inc.apply_fetches_in_order(rows, ["series_id"], marks)
-               .groupBy("series_id", "date").agg(F.max("value").alias("value")))
-        return inc.market_output(new, catalog, load_time)
+        new = inc.apply_fetches_in_order(rows.withColumnRenamed("value", "number"), ["series_id"], marks)
+        return inc.market_output(new.withColumnRenamed("number", "value"), catalog, load_time)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = inc.market_quotes(batch, catalog).withColumnRenamed("number", "value")

@@ -12,6 +12,7 @@ from ratelake.functions.parsing import coerce_date, coerce_numeric, tenor_years
 from ratelake.operators import calendar, explore, incremental, models, normalize, quality
 from ratelake.operators import resample as rs
 from ratelake.operators import spreads, vintages
+from ratelake.plans.common import inputs
 from ratelake.sources.inputs import active_series_catalog
 
 D = dt.date
@@ -131,6 +132,13 @@ def test_ingest_market_matches_sequential_load(spark):
     assert ("A", D(2024, 1, 3)) not in got and got[("A", D(2024, 1, 4))] == 4.5
 
 
+def test_incremental_load_reads_the_fetch_log_once(spark, small):
+    quotes, catalog = inputs(spark, small, "quote_fetches", "series_catalog")
+    for ingest in (incremental.ingest_market, incremental.ingest_curve):
+        plan = ingest(quotes, catalog)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [run_id") == 1
+
+
 def test_incremental_by_series_example(spark):
     stored = spark.createDataFrame([("A", D(2024, 1, 10))], "series_id string, date date")
     batch = spark.createDataFrame(

@@ -44,3 +44,13 @@ def test_a_stopped_refresh_is_made_up_for(spark, small, lake):
     refresh.refresh(spark, quotes.limit(0), releases.limit(0), catalog, lake)
     fact = refresh.fact_tables(spark, lake)["fct_us_economic_indicators"]
     assert rows(fact.read()) == rows(marts.build_indicator_mart(spark, small))
+
+
+def test_a_fact_table_with_equally_many_but_other_values_is_built_anew(spark, small, lake):
+    quotes, releases, catalog = inputs(spark, small, "quote_fetches", "release_fetches", "series_catalog")
+    refresh.refresh(spark, quotes, releases, catalog, lake)
+    fact = refresh.fact_tables(spark, lake)["fct_us_market_data"]
+    expected = rows(fact.read())
+    fact.replace(fact.read().withColumn("value", F.col("value") + 1))
+    refresh.refresh(spark, quotes.limit(0), releases.limit(0), catalog, lake)
+    assert rows(fact.read()) == expected
