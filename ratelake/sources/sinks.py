@@ -40,12 +40,16 @@ def write_single_csv(spark: SparkSession, df: DataFrame, order: Sequence[str],
     One file means one writing task; the rows are brought to it by a single
     shuffle and sorted there (the sort spills to disk if needed). Fields with
     commas, quotes or line breaks are quoted, quotes doubled as in RFC 4180.
-    NULL is written as ``\\N``, so that empty text stays empty text.
+    NULL is written as ``\\N``, so that empty text stays empty text. The file is
+    read back in parts, one task each; only text with line breaks in it needs
+    a single task for the whole file.
     """
     options = {"header": True, "quote": '"', "escape": '"', "nullValue": "\\N",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     (df.repartition(1).sortWithinPartitions(*order)
      .write.mode("errorifexists").options(**options).csv(path))
-    return (spark.read.schema(df.schema).options(**options).option("multiLine", True)
+    # Quotes come in pairs, so a line with an odd number of them ends within a field.
+    broken = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return (spark.read.schema(df.schema).options(**options).option("multiLine", not broken.isEmpty())
             .csv(path))

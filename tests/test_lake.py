@@ -301,3 +301,16 @@ def test_seed_load_by_position(spark, tmp_path):
     short.write_text("a,b\n1,2\n")
     with pytest.raises(ValueError):
         seed_load(spark, str(short), table)
+
+
+@pytest.mark.parametrize("text, whole", [('plain, "quoted"', False), ("two\nlines", True), ("two\rlines", True)])
+def test_exported_csv_is_read_back_in_parts(spark, tmp_path, text, whole):
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 7 == 0, F.lit(text)).when(F.col("id") % 7 == 1, "").alias("name"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        back = write_single_csv(spark, rows, ["id"], str(tmp_path / "csv"))
+        assert back.collect() == rows.collect()
+        assert (back.rdd.getNumPartitions() == 1) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
