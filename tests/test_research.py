@@ -123,3 +123,8 @@ def test_long_series_are_correlated_in_parts(spark, monkeypatch):
 @pytest.mark.parametrize("job, sql", [(analytics.carry_rolldown, R.CARRY_AND_ROLLDOWN), (analytics.yield_correlation, R.CORRELATION_WITH_TEN_YEAR_YIELD)])
 def test_jobs_match_reference_sql(spark, small, job, sql):
     assert_same_rows(job(spark, small), small, sql)
+
+
+def test_curve_components_start_from_changes_computed_once(spark, small):
+    plan = analytics.curve_pca(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation" not in plan
