@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.operators.asof import asof_join
+from ratelake.session import shared_dir
 
 
 def fridays(start: str, end: str) -> Column:
@@ -16,8 +17,26 @@ def fridays(start: str, end: str) -> Column:
     return F.filter(days, lambda d: F.weekday(d) == 4)
 
 
+def following_friday(day: str | Column) -> Column:
+    """The day itself if it is a Friday, else the next one."""
+    return F.date_add(day, F.pmod(4 - F.weekday(day), F.lit(7)).cast("int"))
+
+
+def news_by_week(rows: DataFrame, start: str, end: str, latest_by: list[str]) -> DataFrame:
+    """Of ``rows`` (name, detail, since, value_date, value) only those that can be the last known on a Friday.
+
+    That is one for each item and week, and one for all the time before ``start``.
+    """
+    since = F.greatest(following_friday("since"), F.lit(start).cast("date"))
+    known = F.struct(*latest_by, *[c for c in ("since", "value_date", "value") if c not in latest_by])
+    return (rows.where(F.col("since") <= F.lit(end).cast("date")).groupBy("name", "detail", since.alias("week")).agg(F.max(known).alias("known"))
+            .select("name", "detail", F.col("week").alias("since"), "known.value_date", "known.value"))
+
+
 def _on_fridays(source: str, rows: DataFrame, start: str, end: str, latest_by: list[str]) -> DataFrame:
     """The last value of ``rows`` (name, detail, since, value_date, value) known on each Friday."""
+    shared_dir(rows.sparkSession)
+    rows = news_by_week(rows, start, end, latest_by).checkpoint()  # few rows left, used several times below
     items = rows.select("name", "detail").distinct()
     grid = items.select("name", "detail", F.explode(fridays(start, end)).alias("date"))
     known = asof_join(grid, rows, ["name", "detail"], "date", "since", latest_by)
@@ -30,8 +49,7 @@ def known_positions(reports: DataFrame) -> DataFrame:
     Of the publications of one report up to a Friday the latest counts.
     """
     report = ["contract", "category", "report_date"]
-    published = F.to_date("published_at")
-    friday = F.date_add(published, F.pmod(4 - F.weekday(published), F.lit(7)).cast("int"))
+    friday = following_friday(F.to_date("published_at"))
     versions = (reports.where(F.col("published_at").isNotNull()).groupBy(*report, friday.alias("since"))
                 .agg(F.max(F.struct("published_at", "long_positions", "short_positions")).alias("r")))
     until = F.lead("since").over(Window.partitionBy(*report).orderBy("since"))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ratelake.operators import backtest, comovement, curves
+from ratelake.operators import backtest, comovement, curves, panel
 from ratelake.plans import analytics, reference_sql as R
 from ratelake.plans.common import lake_table
 
@@ -128,3 +128,12 @@ def test_jobs_match_reference_sql(spark, small, job, sql):
 def test_curve_components_start_from_changes_computed_once(spark, small):
     plan = analytics.curve_pca(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "Relation" not in plan
+
+
+def test_panel_keeps_one_row_for_each_item_and_week(spark):
+    days = [(dt.date(2024, 1, d), float(d)) for d in range(1, 32)]
+    rows = spark.createDataFrame(days, "since date, value double").selectExpr("'A' name", "'' detail", "since", "since value_date", "value")
+    found = panel.news_by_week(rows, "2024-01-10", "2024-01-28", ["since"]).orderBy("since").collect()
+    # All that was known by the start is one row; the last one is too late for a Friday in the range.
+    assert [(r.since.day, r.value) for r in found[1:]] == [(12, 12.0), (19, 19.0), (26, 26.0), (2, 28.0)]
+    assert (found[0].since.day, found[0].value) == (10, 5.0)
